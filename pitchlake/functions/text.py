@@ -6,7 +6,6 @@ code generation on the executors; no Python runs per row.
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 from functools import lru_cache
 
@@ -27,21 +26,28 @@ def non_blank(c: Column) -> Column:
     return c.isNotNull() & (F.trim(c) != "")
 
 
+# No code point above U+1FFFF is white space or has an ASCII compatibility
+# decomposition, so the Unicode scans below stop there.
+_LAST_FOLDING_CODE_POINT = 0x1FFFF
+
+# Separators for the expansion table literal; control characters that never
+# occur in an expansion.
+_PAIR_SEP, _KEY_SEP = "\x01", "\x02"
+
+
 @lru_cache(maxsize=1)
-def unicode_space_class() -> str:
-    """A regex character class of every character Python treats as white space.
+def unicode_spaces() -> str:
+    """Every character Python's ``str.strip()`` removes, listed from the Unicode database.
 
-    Java's ``\\s`` only covers ASCII, and Spark's ``trim`` only the space, so
-    the class is listed out from the Unicode database.
+    Spark's ``trim`` only removes the space character, so the full set is
+    passed to ``btrim`` explicitly.
     """
-    chars = [chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace()]
-    return "[" + "".join(_regex_escape(ch) for ch in chars) + "]"
+    return "".join(chr(cp) for cp in range(_LAST_FOLDING_CODE_POINT + 1) if chr(cp).isspace())
 
 
 def strip_unicode_space(c: Column) -> Column:
     """Remove leading and trailing white space of any Unicode kind."""
-    cls = unicode_space_class()
-    return F.regexp_replace(c, f"^{cls}+|{cls}+$", "")
+    return F.btrim(c, F.lit(unicode_spaces()))
 
 
 def _regex_escape(ch: str) -> str:
@@ -62,7 +68,7 @@ def _ascii_folding_tables() -> tuple[str, str, dict[str, str]]:
     to several ASCII characters (ligatures, fractions, ...) go to a map.
     """
     src, dst, multi = [], [], {}
-    for cp in range(0x80, sys.maxunicode + 1):
+    for cp in range(0x80, _LAST_FOLDING_CODE_POINT + 1):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
@@ -79,14 +85,18 @@ def fold_to_ascii(c: Column) -> Column:
     """NFKD-decompose and drop every non-ASCII character, JVM-side."""
     src, dst, multi = _ascii_folding_tables()
     out = F.translate(c, src, dst)
-    multi_class = "[" + "".join(_regex_escape(ch) for ch in multi) + "]"
-    lookup = F.create_map(*[x for k, v in multi.items() for x in (F.lit(k), F.lit(v))])
+    # One string literal parsed into a map: a single constant in the plan
+    # rather than hundreds of literal expressions.
+    table = _PAIR_SEP.join(k + _KEY_SEP + v for k, v in multi.items())
+    lookup = F.str_to_map(F.lit(table), F.lit(_PAIR_SEP), F.lit(_KEY_SEP))
     expanded = F.array_join(
         F.transform(F.split(out, ""), lambda ch: F.coalesce(F.element_at(lookup, ch), ch)), ""
     )
-    # The expansion path only runs for the rare texts holding such characters.
-    out = F.when(out.rlike(multi_class), expanded).otherwise(out)
-    return F.regexp_replace(out, "[^\\x00-\\x7F]", "")
+    # After translate, only characters that expand to several letters or fold
+    # to nothing are left outside ASCII; the per-character path runs only for
+    # the rare texts that still hold such characters.
+    out = F.when(out.rlike("[^\\x00-\\x7F]"), F.regexp_replace(expanded, "[^\\x00-\\x7F]", "")).otherwise(out)
+    return out
 
 
 # ASCII characters that Python's ``str.split()`` / ``\s`` treat as white space.
@@ -103,7 +113,7 @@ def normalize_name(c: Column) -> Column:
     stripped = strip_unicode_space(c)
     folded = fold_to_ascii(stripped)
     collapsed = F.regexp_replace(folded, ASCII_SPACE_CLASS + "+", " ")
-    collapsed = F.regexp_replace(collapsed, "^ | $", "")
+    collapsed = F.btrim(collapsed, F.lit(" "))
     return F.when(stripped.isin(*BLANK_MARKERS), F.lit(None).cast("string")).otherwise(
         F.upper(collapsed)
     )

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.operators import gold, silver
-from pitchlake.sources.tables import bronze_matches_table
+from pitchlake.operators import approx, cleaning, gold, privacy, quality, reports, runlog, silver
+from pitchlake.sources.tables import bronze_matches_table, run_log_text_table
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,3 +127,202 @@ def goals_by_interval_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def goals_by_interval_folded_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Goals per fifteen-minute interval, stoppage time at its base minute."""
     return gold.goals_by_interval(silver.fact_goal(_bronze(spark, tables_dir)), stoppage="fold")
+
+
+# Reports --------------------------------------------------------------------
+
+
+def _standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.standings(_sides(spark, tables_dir))
+
+
+def top_scorers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten all-time top scorers with name tie-breaks."""
+    return reports.top_scorers(scorer_ranking_job(spark, tables_dir))
+
+
+def season_champions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaders of every season's table, newest season first."""
+    return reports.season_champions(_standings(spark, tables_dir))
+
+
+def title_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasons each club led the table, most first."""
+    return reports.title_counts(season_champions_job(spark, tables_dir))
+
+
+def home_advantage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean share of points won at home versus away."""
+    return reports.home_advantage(home_away_record_job(spark, tables_dir))
+
+
+def latest_season_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten of the latest season's table."""
+    return reports.latest_season_table(_standings(spark, tables_dir))
+
+
+def standings_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season, rank, club and points of every table, newest season first."""
+    return reports.standings_history(_standings(spark, tables_dir))
+
+
+def scorer_ranking_by_season_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season top-scorer lists with a dense rank inside each season."""
+    return reports.scorer_ranking_by_season(silver.fact_goal(_bronze(spark, tables_dir)))
+
+
+def card_rate_by_club_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards per game per season and club, ranked."""
+    bronze = _bronze(spark, tables_dir)
+    table = gold.standings(silver.match_sides(silver.fact_match(bronze, stamp=False)))
+    return reports.card_rate_by_club(table, gold.cards_by_club(silver.fact_card(bronze)))
+
+
+def coach_career_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time record of each coach across seasons and clubs."""
+    return reports.coach_career_record(_sides(spark, tables_dir))
+
+
+def head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time results between every pair of clubs that met."""
+    return reports.head_to_head(_sides(spark, tables_dir))
+
+
+def formation_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games, results and share of points per season and formation."""
+    return reports.formation_record(_sides(spark, tables_dir))
+
+
+def home_advantage_by_season_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home win, draw and away win shares and mean goals per season."""
+    return reports.home_advantage_by_season(_matches(spark, tables_dir))
+
+
+def stadium_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches, home clubs, goals and dates per stadium and season."""
+    return reports.stadium_usage(_matches(spark, tables_dir))
+
+
+# Cleaning steps -------------------------------------------------------------
+
+
+def parse_day_first_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct match date text with its parsed date."""
+    return cleaning.parse_day_first_dates(_bronze(spark, tables_dir))
+
+
+def standardize_iso_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct match date text rewritten as ISO text."""
+    return cleaning.standardize_iso_dates(_bronze(spark, tables_dir))
+
+
+def normalize_text_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct club, stadium and coach name with its normalized form."""
+    return cleaning.normalize_text_columns(_bronze(spark, tables_dir))
+
+
+def coerce_integer_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct score and shirt number text with its integer."""
+    return cleaning.coerce_integer_columns(_bronze(spark, tables_dir))
+
+
+def coerce_decimal_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct statistic value with its number."""
+    return cleaning.coerce_decimal_columns(_bronze(spark, tables_dir))
+
+
+# Quality --------------------------------------------------------------------
+
+
+def score_event_mismatches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches whose scorer lists disagree with the final score."""
+    return quality.score_event_mismatches(_bronze(spark, tables_dir))
+
+
+def club_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Club names spelled several ways."""
+    return quality.club_name_variants(_bronze(spark, tables_dir))
+
+
+def bronze_file_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed health per source file."""
+    return quality.bronze_file_summary(_bronze(spark, tables_dir))
+
+
+def silver_integrity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One violation count per Silver integrity check."""
+    bronze = _bronze(spark, tables_dir)
+    return quality.silver_integrity_report(
+        silver.fact_match(bronze, stamp=False), silver.fact_goal(bronze), silver.fact_card(bronze), silver.fact_stat(bronze)
+    )
+
+
+# Sketches -------------------------------------------------------------------
+
+
+def approx_distinct_players_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct scorers and carded players per season."""
+    bronze = _bronze(spark, tables_dir)
+    return approx.approx_distinct_players(silver.fact_goal(bronze), silver.fact_card(bronze))
+
+
+def approx_goal_minute_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of the goal minute per season."""
+    return approx.approx_goal_minute_quantiles(silver.fact_goal(_bronze(spark, tables_dir)))
+
+
+# Run log --------------------------------------------------------------------
+
+
+def run_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged stage run with parsed times, oldest first."""
+    return runlog.run_history(run_log_text_table(spark, tables_dir))
+
+
+def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per pipeline run."""
+    return runlog.run_summary(run_log_text_table(spark, tables_dir))
+
+
+def failed_stage_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per stage and error type."""
+    return runlog.failed_stage_report(run_log_text_table(spark, tables_dir))
+
+
+def stage_duration_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, failures and duration percentiles per stage."""
+    return runlog.stage_duration_summary(run_log_text_table(spark, tables_dir))
+
+
+def resume_failed_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage to restart from for every unfinished run."""
+    return runlog.resume_failed_runs(run_log_text_table(spark, tables_dir))
+
+
+# Protected tables -----------------------------------------------------------
+
+# Salt used by the registered protected-table jobs. Deployments pass their own
+# secret salt to the operators in :mod:`pitchlake.operators.privacy`.
+EXAMPLE_SALT = "pitchlake-example-salt"
+
+
+def _dim_player_stamped(bronze: DataFrame) -> DataFrame:
+    return silver.stamp_lineage(silver.dim_player(silver.fact_goal(bronze), silver.fact_card(bronze)), "silver_dim_player")
+
+
+def protected_players_job(spark: SparkSession, tables_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """Masked player table with salted tokens."""
+    return privacy.protected_players(_dim_player_stamped(_bronze(spark, tables_dir)), salt)
+
+
+def protected_matches_job(spark: SparkSession, tables_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """Masked match table with salted club tokens and masked coaches."""
+    return privacy.protected_matches(_matches(spark, tables_dir), salt)
+
+
+def protected_name_leak_check_job(spark: SparkSession, tables_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """Protected values that equal a full name (empty when masking is right)."""
+    bronze = _bronze(spark, tables_dir)
+    players = privacy.protected_players(_dim_player_stamped(bronze), salt)
+    matches = privacy.protected_matches(silver.fact_match(bronze, stamp=False), salt)
+    return privacy.protected_name_leak_check(bronze, players, matches)

@@ -22,7 +22,7 @@ STANDINGS_COLUMNS = [
 ]
 
 
-def _table_aggregates() -> list:
+def table_aggregates() -> list:
     return [
         F.sum("points").alias("points"),
         F.count(F.lit(1)).alias("games"),
@@ -46,9 +46,7 @@ def rank_table(totals: DataFrame, partition: str = "season") -> DataFrame:
     return totals.withColumn("rank", F.dense_rank().over(order).cast("int"))
 
 
-def league_table(sides: DataFrame) -> DataFrame:
-    """Per season and club (raw name; NULL and blank are groups of their own)."""
-    totals = sides.groupBy("season", "club").agg(*_table_aggregates())
+def _finish_table(totals: DataFrame) -> DataFrame:
     totals = totals.withColumns(
         {
             "goal_diff": F.col("goals_for") - F.col("goals_against"),
@@ -58,6 +56,11 @@ def league_table(sides: DataFrame) -> DataFrame:
     return rank_table(totals).select(*STANDINGS_COLUMNS)
 
 
+def league_table(sides: DataFrame) -> DataFrame:
+    """Per season and club (raw name; NULL and blank are groups of their own)."""
+    return _finish_table(sides.groupBy("season", "club").agg(*table_aggregates()))
+
+
 def standings(sides: DataFrame) -> DataFrame:
     """League table per season; a side with a NULL score is a game with 0 points
     and no win, draw or loss."""
@@ -74,12 +77,18 @@ def normalized_standings(sides: DataFrame) -> DataFrame:
     """League table after normalizing club names, so spelling variants count together.
 
     Points come from the full match; sides whose normalized club is NULL or
-    empty are dropped afterwards.
+    empty are dropped afterwards. Sides are first totalled per (season, raw
+    name), so the normalization runs once per raw name and season instead of
+    once per match side; the totals are sums and add up exactly.
     """
-    normalized = sides.withColumn("club", normalize_name(F.col("club"))).where(
+    raw = sides.groupBy("season", "club").agg(*table_aggregates())
+    keyed = raw.withColumn("club", normalize_name(F.col("club"))).where(
         F.col("club").isNotNull() & (F.col("club") != "")
     )
-    return league_table(normalized)
+    totals = keyed.groupBy("season", "club").agg(
+        *[F.sum(c).alias(c) for c in ("points", "games", "wins", "draws", "losses", "goals_for", "goals_against")]
+    )
+    return _finish_table(totals)
 
 
 def home_away_record(sides: DataFrame) -> DataFrame:

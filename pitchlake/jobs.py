@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.operators import approx, cleaning, gold, privacy, quality, reports, runlog, silver
-from pitchlake.sources.tables import bronze_matches_table, run_log_text_table
+from pitchlake.sources import deliveries
+from pitchlake.sources.tables import bronze_matches_table, run_log_text_table, season_files_table
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,3 +327,21 @@ def protected_name_leak_check_job(spark: SparkSession, tables_dir: str, salt: st
     players = privacy.protected_players(_dim_player_stamped(bronze), salt)
     matches = privacy.protected_matches(silver.fact_match(bronze, stamp=False), salt)
     return privacy.protected_name_leak_check(bronze, players, matches)
+
+
+# Landed deliveries ----------------------------------------------------------
+
+
+def validate_season_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse status and contents of every landed delivery."""
+    return deliveries.validate_season_files(season_files_table(spark, tables_dir))
+
+
+def delivery_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches and rounds of each parsable delivery against the previous one of its path."""
+    return deliveries.delivery_growth(season_files_table(spark, tables_dir))
+
+
+def bronze_merge_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored Bronze with every landing path's current delivery applied."""
+    return deliveries.merge_deliveries(_bronze(spark, tables_dir), season_files_table(spark, tables_dir))

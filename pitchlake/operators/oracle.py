@@ -125,7 +125,8 @@ FROM totals
 """
 
 
-FACT_MATCH_SQL = ALL_CTES + "SELECT * FROM fact_match"
+FACT_MATCH_SQL = ALL_CTES + """
+SELECT *, 'silver_fact_match' AS _stage, CAST(now() AS TIMESTAMP) AS _processed_date FROM fact_match"""
 FACT_GOAL_SQL = ALL_CTES + "SELECT * FROM fact_goal"
 FACT_CARD_SQL = ALL_CTES + "SELECT * FROM fact_card"
 FACT_STAT_SQL = ALL_CTES + "SELECT * FROM fact_stat"
@@ -407,12 +408,12 @@ SELECT match_id, season, "round", match_date, {_TOKEN.format('home')} AS home_to
   {_TOKEN.format('away')} AS away_token, home_score, away_score,
   CASE WHEN length(home_coach) > 0 THEN substr(home_coach, 1, 1) || '***' END AS home_coach_masked,
   CASE WHEN length(away_coach) > 0 THEN substr(away_coach, 1, 1) || '***' END AS away_coach_masked,
-  NULL::TIMESTAMP AS protected_at
+  CAST(now() AS TIMESTAMP) AS protected_at
 FROM fact_match"""
 PROTECTED_PLAYERS_SQL = ALL_CTES + f""",
 dim AS (SELECT DISTINCT player, club, md5(concat_ws('_', upper(trim(player, ' ')), upper(trim(club, ' ')))) AS player_id
         FROM (SELECT player, club FROM fact_goal UNION ALL SELECT player, club FROM fact_card))
 SELECT {_TOKEN.format('player_id')} AS player_token,
   CASE WHEN length(player) > 0 THEN substr(player, 1, 1) || '***' END AS masked_name,
-  {_TOKEN.format('club')} AS club_token, NULL::TIMESTAMP AS source_processed_at, NULL::TIMESTAMP AS protected_at
+  {_TOKEN.format('club')} AS club_token, CAST(now() AS TIMESTAMP) AS source_processed_at, CAST(now() AS TIMESTAMP) AS protected_at
 FROM dim"""

@@ -9,9 +9,12 @@ and :mod:`pitchlake.streaming`, which is where the work is defined.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.operators import approx, cleaning, gold, privacy, quality, reports, runlog, silver
+from pitchlake.session import fresh_store_root
 from pitchlake.sources import deliveries
 from pitchlake.sources.tables import bronze_matches_table, run_log_text_table, season_files_table
 
@@ -345,3 +348,80 @@ def delivery_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_merge_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored Bronze with every landing path's current delivery applied."""
     return deliveries.merge_deliveries(_bronze(spark, tables_dir), season_files_table(spark, tables_dir))
+
+
+# Refresh, health, publishing ------------------------------------------------
+
+
+def _store(spark: SparkSession, purpose: str):
+    from pitchlake.plans.refresh import LayerStore
+    from pitchlake.plans.runs import RunLog
+
+    root = fresh_store_root(spark, purpose)
+    return LayerStore(spark, root), RunLog(spark, os.path.join(root, "_run_log"))
+
+
+def _refresh(spark: SparkSession, tables_dir: str, purpose: str, salt: str | None):
+    from pitchlake.plans.refresh import refresh_layers
+
+    store, log = _store(spark, purpose)
+    report = refresh_layers(
+        spark,
+        _bronze(spark, tables_dir),
+        season_files_table(spark, tables_dir),
+        store,
+        log,
+        salt=salt,
+        source_path=tables_dir,
+    )
+    return store, log, report
+
+
+def refresh_layers_job(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
+    """One full refresh into a fresh store; rows written per table."""
+    return _refresh(spark, tables_dir, "refresh", salt)[2]
+
+
+def table_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readability and row counts of the sixteen tables after a refresh."""
+    from pitchlake.plans.health import table_health
+
+    store, _, _ = _refresh(spark, tables_dir, "health", None)
+    return table_health(store)
+
+
+# Schema that the publishing job registers its tables in.
+PUBLISH_SCHEMA = "league"
+
+
+def publish_tables_job(spark: SparkSession, tables_dir: str, schema: str = PUBLISH_SCHEMA) -> DataFrame:
+    """Refresh with a salt, then register every table and the run log in the catalog."""
+    from pitchlake.plans.publish import publish_tables, validate_name
+
+    validate_name(schema)
+    store, _, _ = _refresh(spark, tables_dir, "publish", EXAMPLE_SALT)
+    return publish_tables(
+        spark, store, schema, run_log=run_log_text_table(spark, tables_dir),
+        schema_location=os.path.join(store.root, "_catalog", schema),
+    )
+
+
+def stage_run_record_job(spark: SparkSession, tables_dir: str, execution_id: str | None = None) -> DataFrame:
+    """Run the Bronze merge as one logged stage and return the record it appended."""
+    store, log = _store(spark, "stage")
+    if execution_id:
+        log.execution_id = execution_id
+    with log.stage("bronze", "merge_deliveries", tables_dir, store.path("bronze", "matches")) as result:
+        merged = deliveries.merge_deliveries(_bronze(spark, tables_dir), season_files_table(spark, tables_dir))
+        result.add("matches", store.write(merged, "bronze", "matches"))
+    return runlog.typed_run_log(log.last_record)
+
+
+def gold_incremental_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standings after applying deliveries, recomputing only the touched seasons."""
+    from pitchlake.plans.refresh import incremental_standings
+
+    store, log = _store(spark, "incremental")
+    bronze = _bronze(spark, tables_dir)
+    store.write(gold.standings(silver.match_sides(silver.fact_match(bronze, stamp=False))), "gold", "standings")
+    return incremental_standings(spark, store, bronze, season_files_table(spark, tables_dir), log)

@@ -425,3 +425,20 @@ def gold_incremental_refresh_job(spark: SparkSession, tables_dir: str) -> DataFr
     bronze = _bronze(spark, tables_dir)
     store.write(gold.standings(silver.match_sides(silver.fact_match(bronze, stamp=False))), "gold", "standings")
     return incremental_standings(spark, store, bronze, season_files_table(spark, tables_dir), log)
+
+
+# Ratings and prediction -----------------------------------------------------
+
+
+def club_strength_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current Elo rating of every club from a date-ordered replay of played matches."""
+    from pitchlake.operators.ratings import club_strength_ratings
+
+    return club_strength_ratings(_matches(spark, tables_dir))
+
+
+def match_outcome_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home win / draw / away win predictions for the latest seasons from a model fitted on earlier ones."""
+    from pitchlake.operators.outcome_model import match_outcome_model
+
+    return match_outcome_model(_matches(spark, tables_dir))

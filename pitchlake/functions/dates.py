@@ -3,7 +3,8 @@
 The feed writes dates day first, with either a four-digit or a two-digit
 year. Two-digit years follow the POSIX/Python ``%y`` pivot: 69-99 are
 1969-1999 and 00-68 are 2000-2068. Spark's own ``yy`` pattern would read
-``95`` as 2095, so the century is chosen explicitly here.
+``95`` as 2095, so the century is written into the text explicitly and the
+text is parsed once with a four-digit year.
 """
 
 from __future__ import annotations
@@ -13,37 +14,26 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.text import strip_unicode_space
 
-_FOUR_DIGIT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_TWO_DIGIT = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+# Day and month of one or two digits, then a two- or four-digit year (not 0000).
+DAY_FIRST = r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|(?!0000)[0-9]{4})$"
 
 # First two-digit year that belongs to the 20th century (POSIX %y pivot).
-TWO_DIGIT_PIVOT = 69
-
-
-def _to_date(year: Column, month: Column, day: Column) -> Column:
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(year >= 1, F.try_to_date(text, "yyyy-MM-dd"))
+TWO_DIGIT_PIVOT = "69"
 
 
 def day_first_date(c: Column, force_2000s: bool = False) -> Column:
     """Parse day-first text to a DATE; anything else (spaces included) is NULL.
 
-    ``force_2000s`` moves a two-digit year that would land in 1969-1999 one
-    century later; four-digit years never move.
+    ``force_2000s`` puts every two-digit year in the 2000s; four-digit years
+    never move.
     """
-    four = c.rlike(_FOUR_DIGIT)
-    two = c.rlike(_TWO_DIGIT)
-    d4 = F.regexp_extract(c, _FOUR_DIGIT, 1).cast("int")
-    m4 = F.regexp_extract(c, _FOUR_DIGIT, 2).cast("int")
-    y4 = F.regexp_extract(c, _FOUR_DIGIT, 3).cast("int")
-    d2 = F.regexp_extract(c, _TWO_DIGIT, 1).cast("int")
-    m2 = F.regexp_extract(c, _TWO_DIGIT, 2).cast("int")
-    yy = F.regexp_extract(c, _TWO_DIGIT, 3).cast("int")
+    year = F.substring_index(c, "/", -1)
     if force_2000s:
-        y2 = yy + 2000
+        century = F.when(F.length(year) == 2, F.lit("20")).otherwise(F.lit(""))
     else:
-        y2 = F.when(yy >= TWO_DIGIT_PIVOT, yy + 1900).otherwise(yy + 2000)
-    return F.when(four, _to_date(y4, m4, d4)).when(two, _to_date(y2, m2, d2))
+        century = F.when(F.length(year) == 2, F.when(year >= TWO_DIGIT_PIVOT, "19").otherwise("20")).otherwise("")
+    text = F.concat(F.substring_index(c, "/", 2), F.lit("/"), century, year)
+    return F.when(c.rlike(DAY_FIRST), F.try_to_date(text, "d/M/yyyy"))
 
 
 def iso_date_text(c: Column, force_2000s: bool = False) -> Column:

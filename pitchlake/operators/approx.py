@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.minutes import digits_minute
+from pitchlake.functions.minutes import MAX_MINUTE, digits_minute
 
 # Relative standard deviation of the distinct-count sketch. At 1% the error
 # stays below the 5% target with a wide margin (5 standard deviations).
@@ -31,7 +31,7 @@ def approx_distinct_players(goals: DataFrame, cards: DataFrame, rsd: float = DIS
 
 def approx_goal_minute_quantiles(goals: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per season: goals with a readable minute and approximate quartiles of the minute."""
-    minutes = goals.select("season", digits_minute(F.col("minute")).alias("m")).where(F.col("m").isNotNull())
+    minutes = goals.select("season", digits_minute(F.col("minute")).alias("m")).where(F.col("m") <= MAX_MINUTE)
     agg = minutes.groupBy("season").agg(
         F.count(F.lit(1)).alias("goals"),
         F.percentile_approx("m", [0.25, 0.5, 0.75], accuracy).alias("q"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.minutes import folded_minute_interval, minute_interval
+from pitchlake.functions.minutes import with_minute_interval
 from pitchlake.functions.numbers import percent_stripped_number
 from pitchlake.functions.scoring import points_pct
 from pitchlake.functions.text import non_blank, normalize_name
@@ -180,15 +180,9 @@ def goals_by_interval(goals: DataFrame, stoppage: str = "digits") -> DataFrame:
     ``stoppage="digits"`` deletes non-digits, so ``45+2'`` reads 452 and is
     dropped; ``stoppage="fold"`` counts ``B+E`` at its base minute B.
     """
-    if stoppage == "digits":
-        bucket = minute_interval(F.col("minute"))
-    elif stoppage == "fold":
-        bucket = folded_minute_interval(F.col("minute"))
-    else:
-        raise ValueError(f"unknown stoppage rule: {stoppage!r}")
+    bucketed = with_minute_interval(goals.select("minute"), stoppage=stoppage)
     return (
-        goals.select(bucket.alias("bucket"))
-        .where(F.col("bucket").isNotNull())
+        bucketed.where(F.col("bucket").isNotNull())
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("goals"))
     )

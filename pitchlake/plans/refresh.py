@@ -14,6 +14,8 @@ Each table is replaced (rows and schema); rows are counted during the write.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ GOLD_TABLES = (
 )
 SECURITY_TABLES = ("protected_players", "protected_matches")
 
+# Independent tables of one layer written at the same time.
+WRITE_CONCURRENCY = 4
+
 LAYERS = (("bronze", BRONZE_TABLES), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES), ("security", SECURITY_TABLES))
 
 
@@ -50,6 +55,16 @@ class LayerStore:
     def write(self, df: DataFrame, layer: str, table: str, **kw) -> int:
         return write_counted(df, self.path(layer, table), self.fmt, **kw)
 
+    def write_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Write independent tables of one layer as concurrent Spark jobs.
+
+        Small tables leave most task slots idle when written one after the
+        other; submitting them together lets the scheduler fill the cluster.
+        """
+        with ThreadPoolExecutor(max_workers=min(WRITE_CONCURRENCY, len(tables))) as pool:
+            futures = {name: pool.submit(self.write, df, layer, name) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
 
 def build_bronze(store: LayerStore, bronze: DataFrame, season_files: DataFrame) -> dict[str, int]:
     merged = deliveries.merge_deliveries(bronze, season_files)
@@ -58,21 +73,27 @@ def build_bronze(store: LayerStore, bronze: DataFrame, season_files: DataFrame)
 
 def build_silver(store: LayerStore) -> dict[str, int]:
     bronze = store.read("bronze", "matches")
-    rows = {
-        "fact_match": store.write(silver.fact_match(bronze), "silver", "fact_match"),
-        "fact_goal": store.write(silver.stamp_lineage(silver.fact_goal(bronze), "silver_fact_goal"), "silver", "fact_goal"),
-        "fact_card": store.write(silver.stamp_lineage(silver.fact_card(bronze), "silver_fact_card"), "silver", "fact_card"),
-        "fact_stat": store.write(silver.stamp_lineage(silver.fact_stat(bronze), "silver_fact_stat"), "silver", "fact_stat"),
-    }
+    rows = store.write_all(
+        "silver",
+        {
+            "fact_match": silver.fact_match(bronze),
+            "fact_goal": silver.stamp_lineage(silver.fact_goal(bronze), "silver_fact_goal"),
+            "fact_card": silver.stamp_lineage(silver.fact_card(bronze), "silver_fact_card"),
+            "fact_stat": silver.stamp_lineage(silver.fact_stat(bronze), "silver_fact_stat"),
+        },
+    )
     matches = store.read("silver", "fact_match")
     goals = store.read("silver", "fact_goal")
     cards = store.read("silver", "fact_card")
-    rows["dim_club"] = store.write(silver.stamp_lineage(silver.dim_club(matches), "silver_dim_club"), "silver", "dim_club")
-    rows["dim_stadium"] = store.write(
-        silver.stamp_lineage(silver.dim_stadium(matches), "silver_dim_stadium"), "silver", "dim_stadium"
-    )
-    rows["dim_player"] = store.write(
-        silver.stamp_lineage(silver.dim_player(goals, cards), "silver_dim_player"), "silver", "dim_player"
+    rows.update(
+        store.write_all(
+            "silver",
+            {
+                "dim_club": silver.stamp_lineage(silver.dim_club(matches), "silver_dim_club"),
+                "dim_stadium": silver.stamp_lineage(silver.dim_stadium(matches), "silver_dim_stadium"),
+                "dim_player": silver.stamp_lineage(silver.dim_player(goals, cards), "silver_dim_player"),
+            },
+        )
     )
     return rows
 
@@ -99,16 +120,13 @@ def build_gold(store: LayerStore) -> dict[str, int]:
         store.read("silver", "fact_card"),
         store.read("silver", "fact_stat"),
     )
-    return {name: store.write(silver.stamp_lineage(df, f"gold_{name}"), "gold", name) for name, df in marts.items()}
+    return store.write_all("gold", {name: silver.stamp_lineage(df, f"gold_{name}") for name, df in marts.items()})
 
 
 def build_security(store: LayerStore, salt: str) -> dict[str, int]:
     players = privacy.protected_players(store.read("silver", "dim_player"), salt)
     matches = privacy.protected_matches(store.read("silver", "fact_match"), salt)
-    return {
-        "protected_players": store.write(players, "security", "protected_players"),
-        "protected_matches": store.write(matches, "security", "protected_matches"),
-    }
+    return store.write_all("security", {"protected_players": players, "protected_matches": matches})
 
 
 def refresh_layers(

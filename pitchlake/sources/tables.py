@@ -28,7 +28,22 @@ def bronze_matches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def season_files_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.SEASON_FILES).parquet(os.path.join(tables_dir, "season_files.parquet"))
+    """Landed deliveries, spread over the cluster when the scan has fewer splits than cores.
+
+    Every row is a whole season document whose parsing dominates the cost, so
+    when a few large files arrive as fewer splits than there are cores, a
+    round-robin repartition (moving only those rows) lets all cores parse.
+    """
+    files = spark.read.schema(schemas.SEASON_FILES).parquet(os.path.join(tables_dir, "season_files.parquet"))
+    return spread(files)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition round-robin to the default parallelism if the input has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def run_log_text_table(spark: SparkSession, tables_dir: str) -> DataFrame:

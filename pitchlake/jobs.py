@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake.operators import approx, cleaning, gold, privacy, quality, reports, runlog, silver
 from pitchlake.session import fresh_store_root
@@ -442,3 +443,84 @@ def match_outcome_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pitchlake.operators.outcome_model import match_outcome_model
 
     return match_outcome_model(_matches(spark, tables_dir))
+
+
+# Building blocks as jobs ----------------------------------------------------
+
+
+def round_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season and round number derived for every round entry of each landing path's current delivery."""
+    from pitchlake.sources.season_documents import round_labels
+
+    return round_labels(deliveries.current_deliveries(season_files_table(spark, tables_dir)))
+
+
+def conform_match_shapes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze-shaped rows, shapes repaired, from each landing path's current delivery."""
+    return deliveries.delivered_rows(deliveries.current_deliveries(season_files_table(spark, tables_dir)))
+
+
+def jsonl_chunks_job(spark: SparkSession, tables_dir: str, rows_per_file: int = 500) -> DataFrame:
+    """Export stored Bronze as JSON Lines of at most ``rows_per_file`` rows per file;
+    rows per written file, read back from the files."""
+    from pitchlake.sources.jsonl import jsonl_file_sizes, write_jsonl_chunks
+
+    path = os.path.join(fresh_store_root(spark, "jsonl"), "matches")
+    write_jsonl_chunks(_bronze(spark, tables_dir), path, rows_per_file)
+    return jsonl_file_sizes(spark, path)
+
+
+def scan_jsonl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored Bronze written as JSON Lines and scanned back with the declared schema."""
+    from pitchlake.schemas import BRONZE
+    from pitchlake.sources.jsonl import scan_jsonl, write_jsonl_chunks
+
+    path = os.path.join(fresh_store_root(spark, "jsonl"), "matches")
+    write_jsonl_chunks(_bronze(spark, tables_dir), path)
+    return scan_jsonl(spark, path, BRONZE)
+
+
+def layer_table_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored Bronze replaced into a layer table and loaded back by layer and name."""
+    from pitchlake.sources.tables import overwrite_layer_table, scan_layer_table
+
+    root = fresh_store_root(spark, "layers")
+    overwrite_layer_table(_bronze(spark, tables_dir), root, "bronze", "matches")
+    return scan_layer_table(spark, root, "bronze", "matches")
+
+
+def surrogate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match id and the club and stadium ids of every stored match."""
+    from pitchlake.functions.keys import name_key
+
+    m = _matches(spark, tables_dir)
+    return m.select(
+        "match_id",
+        "home",
+        name_key(F.col("home")).alias("home_id"),
+        "away",
+        name_key(F.col("away")).alias("away_id"),
+        "stadium",
+        name_key(F.col("stadium")).alias("stadium_id"),
+    )
+
+
+def stamp_lineage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The club dimension stamped with its stage label and processing time."""
+    return silver.stamp_lineage(silver.dim_club(_matches(spark, tables_dir)), "silver_dim_club")
+
+
+def pseudonymize_columns_job(spark: SparkSession, tables_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+    """Every distinct club name with its salted token."""
+    from pitchlake.functions.privacy import pseudonymize
+
+    clubs = silver.dim_club(_matches(spark, tables_dir)).select("club")
+    return clubs.select("club", pseudonymize(F.col("club"), salt).alias("club_token"))
+
+
+def mask_name_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct coach name with its masked form."""
+    from pitchlake.functions.privacy import mask_name
+
+    coaches = _sides(spark, tables_dir).select("coach").distinct()
+    return coaches.select("coach", mask_name(F.col("coach")).alias("coach_masked"))

@@ -81,6 +81,18 @@ def document_entries(docs: DataFrame, body: str = "body") -> DataFrame:
     return docs.select(*keep, F.explode(doc).alias("label", "value"))
 
 
+def round_labels(docs: DataFrame, body: str = "body", source_file: str = "_source_file") -> DataFrame:
+    """Season and round of every round entry (an array-valued top-level entry) of each document."""
+    entries = document_entries(docs, body).where(F.col("value").try_cast("array<variant>").isNotNull())
+    keep = [c for c in docs.columns if c != body]
+    return entries.select(
+        *keep,
+        "label",
+        season_of(F.col(source_file)).alias("season"),
+        round_of(F.col("label")).alias("round"),
+    )
+
+
 def conform_match(m: Column) -> list[Column]:
     """The Bronze match columns read from one match object, shapes repaired."""
     scorers = ArrayType(schemas.SCORER).simpleString()

@@ -524,3 +524,8 @@ def mask_name_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     coaches = _sides(spark, tables_dir).select("coach").distinct()
     return coaches.select("coach", mask_name(F.col("coach")).alias("coach_masked"))
+
+
+def points_by_round_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running points and rank of every club after each round of a season."""
+    return reports.points_by_round(_sides(spark, tables_dir))

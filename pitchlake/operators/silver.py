@@ -215,12 +215,15 @@ def match_sides(matches: DataFrame) -> DataFrame:
             F.col(f"{them}_score").alias("goals_against"),
         )
 
-    s = matches.select("match_id", "season", "round", F.inline(F.array(side(HOME), side(AWAY))))
+    # The match date rides along when the input has it (a fact_match table does).
+    dated = ["match_date"] if "match_date" in matches.columns else []
+    s = matches.select("match_id", "season", "round", *dated, F.inline(F.array(side(HOME), side(AWAY))))
     gf, ga = F.col("goals_for"), F.col("goals_against")
     return s.select(
         "match_id",
         "season",
         "round",
+        *dated,
         "side",
         "club",
         "opponent",

@@ -36,6 +36,7 @@ CASES = [
     (jobs.resume_failed_runs_job, oracle.RESUME_FAILED_RUNS_SQL),
     (jobs.protected_matches_job, oracle.PROTECTED_MATCHES_SQL),
     (jobs.protected_players_job, oracle.PROTECTED_PLAYERS_SQL),
+    (jobs.points_by_round_job, oracle.POINTS_BY_ROUND_SQL),
 ]
 
 

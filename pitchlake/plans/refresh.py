@@ -137,15 +137,24 @@ def refresh_layers(
     log: RunLog,
     salt: str | None = None,
     source_path: str | None = None,
+    start_stage: str = "bronze",
 ) -> DataFrame:
     """One full refresh; returns (layer, table, rows) for every table written.
 
     A failed stage is logged as FAILED with its error text and stops the run;
-    tables already written by earlier stages stay written.
+    tables already written by earlier stages stay written. ``start_stage``
+    resumes a stopped run (same ``log.execution_id``) from that stage: earlier
+    stages are not rerun and their tables are used as written.
     """
+    order = [layer for layer, _ in LAYERS]
+    if start_stage not in order:
+        raise ValueError(f"unknown stage: {start_stage!r}")
+    first = order.index(start_stage)
     written: list[tuple[str, str, int]] = []
 
     def run(layer: str, task: str, src: str | None, build) -> None:
+        if order.index(layer) < first:
+            return
         with log.stage(layer, task, src, layer_path(store.root, layer, "")) as result:
             for table, rows in build().items():
                 result.add(table, rows)

@@ -128,3 +128,28 @@ def test_incremental_equals_full_rebuild(spark, scratch, request, which):
     assert _rows(got) == _rows(want)
     rec = read_run_log(spark, log.log_path).where(F.col("task_name") == "incremental_standings").first()
     assert rec.message.startswith("touched seasons: ")
+
+
+def test_resume_reruns_only_unfinished_stages(spark, scratch, mid_dir, monkeypatch):
+    from pitchlake.operators.runlog import resume_failed_runs
+    from pitchlake.plans import refresh as refresh_module
+
+    store = LayerStore(spark, os.path.join(scratch, "store"))
+    log = RunLog(spark, os.path.join(scratch, "log"), execution_id="run-1")
+    bronze = bronze_matches_table(spark, mid_dir)
+    files = season_files_table(spark, mid_dir)
+
+    def failing_gold(_store):
+        # Made-up failure of the Gold stage for the test.
+        raise RuntimeError("gold tables could not be built")
+
+    monkeypatch.setattr(refresh_module, "build_gold", failing_gold)
+    with pytest.raises(RuntimeError):
+        refresh_layers(spark, bronze, files, store, log, salt="s")
+    monkeypatch.undo()
+    todo = resume_failed_runs(read_run_log(spark, log.log_path)).collect()
+    assert [(r.execution_id, r.resume_stage, r.done_stages) for r in todo] == [("run-1", "gold", 2)]
+    assert todo[0].failed_message == "RuntimeError: gold tables could not be built"
+    resumed = refresh_layers(spark, bronze, files, store, log, salt="s", start_stage=todo[0].resume_stage)
+    assert {r.layer for r in resumed.collect()} == {"gold", "security"}
+    assert resume_failed_runs(read_run_log(spark, log.log_path)).count() == 0

@@ -28,8 +28,8 @@ def _matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.fact_match(_bronze(spark, tables_dir), stamp=False)
 
 
-def _sides(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.match_sides(_matches(spark, tables_dir))
+def _sides(spark: SparkSession, tables_dir: str, carry=()) -> DataFrame:
+    return silver.match_sides(_matches(spark, tables_dir), carry=carry)
 
 
 # Silver ---------------------------------------------------------------------
@@ -73,7 +73,7 @@ def dim_player_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_sides_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two rows per match, one per side, with goals, points and result flags."""
-    return _sides(spark, tables_dir).select(*silver.MATCH_SIDES_COLUMNS)
+    return _sides(spark, tables_dir, carry=("coach",)).select(*silver.MATCH_SIDES_COLUMNS)
 
 
 # Gold -----------------------------------------------------------------------
@@ -101,7 +101,7 @@ def home_away_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coach_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points, games and share of points per season, club and coach."""
-    return gold.coach_record(_sides(spark, tables_dir))
+    return gold.coach_record(_sides(spark, tables_dir, carry=("coach",)))
 
 
 def scorer_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,13 +179,13 @@ def scorer_ranking_by_season_job(spark: SparkSession, tables_dir: str) -> DataFr
 def card_rate_by_club_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards per game per season and club, ranked."""
     bronze = _bronze(spark, tables_dir)
-    table = gold.standings(silver.match_sides(silver.fact_match(bronze, stamp=False)))
+    table = gold.standings(silver.match_sides(silver.fact_match(bronze, stamp=False), carry=()))
     return reports.card_rate_by_club(table, gold.cards_by_club(silver.fact_card(bronze)))
 
 
 def coach_career_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time record of each coach across seasons and clubs."""
-    return reports.coach_career_record(_sides(spark, tables_dir))
+    return reports.coach_career_record(_sides(spark, tables_dir, carry=("coach",)))
 
 
 def head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def head_to_head_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def formation_record_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games, results and share of points per season and formation."""
-    return reports.formation_record(_sides(spark, tables_dir))
+    return reports.formation_record(_sides(spark, tables_dir, carry=("formation",)))
 
 
 def home_advantage_by_season_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -424,7 +424,7 @@ def gold_incremental_refresh_job(spark: SparkSession, tables_dir: str) -> DataFr
 
     store, log = _store(spark, "incremental")
     bronze = _bronze(spark, tables_dir)
-    store.write(gold.standings(silver.match_sides(silver.fact_match(bronze, stamp=False))), "gold", "standings")
+    store.write(gold.standings(silver.match_sides(silver.fact_match(bronze, stamp=False), carry=())), "gold", "standings")
     return incremental_standings(spark, store, bronze, season_files_table(spark, tables_dir), log)
 
 

@@ -196,24 +196,26 @@ def dim_player(goals: DataFrame, cards: DataFrame) -> DataFrame:
     return pairs.select("player", "club", player_key(F.col("player"), F.col("club")).alias("player_id"))
 
 
-def match_sides(matches: DataFrame) -> DataFrame:
+def match_sides(matches: DataFrame, carry=("coach", "formation")) -> DataFrame:
     """Two rows per fact_match row, one per side, with goals, points and result flags.
 
     This is the shared base of the league table, the home/away record, the
-    coach record and the formation record.
+    coach record and the formation record. ``carry`` names the per-side
+    attributes to keep (``coach``, ``formation``); leaving out what a report
+    does not need keeps those columns out of the scan, since a generator's
+    struct fields are not pruned by the optimizer.
     """
     def side(label: str) -> F.Column:
         home = label == HOME
         us, them = ("home", "away") if home else ("away", "home")
-        return F.struct(
+        fields = [
             F.lit(label).alias("side"),
             F.col(us).alias("club"),
             F.col(them).alias("opponent"),
-            F.col(f"{us}_coach").alias("coach"),
-            F.col(f"{us}_formation").alias("formation"),
-            F.col(f"{us}_score").alias("goals_for"),
-            F.col(f"{them}_score").alias("goals_against"),
-        )
+        ]
+        fields += [F.col(f"{us}_{attr}").alias(attr) for attr in carry]
+        fields += [F.col(f"{us}_score").alias("goals_for"), F.col(f"{them}_score").alias("goals_against")]
+        return F.struct(*fields)
 
     # The match date rides along when the input has it (a fact_match table does).
     dated = ["match_date"] if "match_date" in matches.columns else []
@@ -227,8 +229,7 @@ def match_sides(matches: DataFrame) -> DataFrame:
         "side",
         "club",
         "opponent",
-        "coach",
-        "formation",
+        *carry,
         "goals_for",
         "goals_against",
         side_points(gf, ga).alias("points"),

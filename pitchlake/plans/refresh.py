@@ -100,7 +100,7 @@ def build_silver(store: LayerStore) -> dict[str, int]:
 
 def gold_tables(matches: DataFrame, goals: DataFrame, cards: DataFrame, stats: DataFrame) -> dict[str, DataFrame]:
     """The eight Gold marts as DataFrames over Silver inputs."""
-    sides = silver.match_sides(matches)
+    sides = silver.match_sides(matches, carry=())
     return {
         "standings": gold.standings(sides),
         "home_away_record": gold.home_away_record(sides),
@@ -108,7 +108,7 @@ def gold_tables(matches: DataFrame, goals: DataFrame, cards: DataFrame, stats: D
         "goal_trend": gold.goal_trend(matches),
         "stat_averages": gold.stat_averages(stats),
         "cards_by_club": gold.cards_by_club(cards),
-        "coach_record": gold.coach_record(sides),
+        "coach_record": gold.coach_record(silver.match_sides(matches, carry=("coach",))),
         "goals_by_interval": gold.goals_by_interval(goals),
     }
 
@@ -192,7 +192,7 @@ def incremental_standings(
     with log.stage("gold", "incremental_standings", store.path("bronze", "matches"), store.path("gold", "standings"), note) as result:
         result.add("matches", store.write(deliveries.merge_deliveries(bronze, season_files), "bronze", "matches"))
         merged = store.read("bronze", "matches").where(F.col("season").isin(touched))
-        rebuilt = gold.standings(silver.match_sides(silver.fact_match(merged, stamp=False)))
+        rebuilt = gold.standings(silver.match_sides(silver.fact_match(merged, stamp=False), carry=()))
         if store.fmt == "delta":
             cond = "season IN ({})".format(",".join(str(s) for s in touched)) if touched else "false"
             obs_rows = write_counted(rebuilt, store.path("gold", "standings"), "delta", replaceWhere=cond)

@@ -48,10 +48,11 @@ def empty_run_log(spark) -> DataFrame:
     return spark.createDataFrame([], RUN_LOG)
 
 
-def run_history(log_text: DataFrame) -> DataFrame:
-    """Every stage run (repeats kept), oldest start first; NULL start times last."""
+def run_history(log_text: DataFrame, newest_first: bool = False) -> DataFrame:
+    """Every stage run (repeats kept), oldest start first (or newest first); NULL start times last."""
+    start = F.col("start_time").desc_nulls_last() if newest_first else F.col("start_time").asc_nulls_last()
     return typed_run_log(log_text).orderBy(
-        F.col("start_time").asc_nulls_last(),
+        start,
         F.col("execution_id").asc_nulls_last(),
         stage_order(F.col("stage")).asc_nulls_last(),
     )

@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.functions.privacy import hide_from_plans
 from pitchlake.operators import gold, privacy, silver
 from pitchlake.plans.runs import RunLog, write_counted
 from pitchlake.sources import deliveries
@@ -155,7 +156,7 @@ def refresh_layers(
     def run(layer: str, task: str, src: str | None, build) -> None:
         if order.index(layer) < first:
             return
-        with log.stage(layer, task, src, layer_path(store.root, layer, "")) as result:
+        with log.stage(layer, task, src, layer_path(store.root, layer, ""), secrets=(salt,) if salt else ()) as result:
             for table, rows in build().items():
                 result.add(table, rows)
                 written.append((layer, table, rows))
@@ -164,6 +165,7 @@ def refresh_layers(
     run("silver", "transform_silver", store.path("bronze", "matches"), lambda: build_silver(store))
     run("gold", "build_gold_tables", layer_path(store.root, "silver", ""), lambda: build_gold(store))
     if salt:
+        hide_from_plans(spark, salt)
         run("security", "build_security_views", layer_path(store.root, "silver", ""), lambda: build_security(store, salt))
     return spark.createDataFrame(written, "layer string, table string, rows bigint")
 

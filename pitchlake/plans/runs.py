@@ -45,8 +45,13 @@ def write_counted(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition
     return int(obs.get["rows"])
 
 
-def error_text(exc: BaseException) -> str:
-    return f"{type(exc).__name__}: {exc}"[:MESSAGE_LIMIT]
+def error_text(exc: BaseException, secrets=()) -> str:
+    """``Type: message`` cut to the message limit, with every secret replaced by ``***``."""
+    text = f"{type(exc).__name__}: {exc}"
+    for secret in secrets:
+        if secret:
+            text = text.replace(secret, "***")
+    return text[:MESSAGE_LIMIT]
 
 
 @dataclass
@@ -79,8 +84,13 @@ class RunLog:
         return df
 
     @contextmanager
-    def stage(self, stage: str, task_name: str, source_path: str | None, target_path: str | None, message=None):
-        """Run the body as one logged stage; the body fills the yielded StageResult."""
+    def stage(
+        self, stage: str, task_name: str, source_path: str | None, target_path: str | None, message=None, secrets=()
+    ):
+        """Run the body as one logged stage; the body fills the yielded StageResult.
+
+        ``secrets`` (such as a salt) never reach the log: they are masked in error text.
+        """
         result = StageResult()
         start = _now()
         record = {
@@ -95,7 +105,7 @@ class RunLog:
             yield result
         except Exception as exc:
             end = _now()
-            record.update(end_time=end, status=FAILED, records_processed=None, message=error_text(exc), _log_time=_now())
+            record.update(end_time=end, status=FAILED, records_processed=None, message=error_text(exc, secrets), _log_time=_now())
             self.last_record = self.append(record)
             raise
         end = _now()

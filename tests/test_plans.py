@@ -153,3 +153,13 @@ def test_resume_reruns_only_unfinished_stages(spark, scratch, mid_dir, monkeypat
     resumed = refresh_layers(spark, bronze, files, store, log, salt="s", start_stage=todo[0].resume_stage)
     assert {r.layer for r in resumed.collect()} == {"gold", "security"}
     assert resume_failed_runs(read_run_log(spark, log.log_path)).count() == 0
+
+
+def test_salt_never_reaches_the_log(spark, scratch):
+    log = RunLog(spark, os.path.join(scratch, "log"))
+    salt = "made-up-salt-for-the-test"
+    with pytest.raises(ValueError):
+        with log.stage("security", "build_security_views", "a", "b", secrets=(salt,)):
+            raise ValueError(f"could not hash with {salt}")
+    message = read_run_log(spark, log.log_path).first().message
+    assert salt not in message and message == "ValueError: could not hash with ***"

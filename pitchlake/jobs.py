@@ -337,8 +337,15 @@ def protected_name_leak_check_job(spark: SparkSession, tables_dir: str, salt: st
 
 
 def validate_season_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse status and contents of every landed delivery."""
-    return deliveries.validate_season_files(season_files_table(spark, tables_dir))
+    """Parse status and contents of every landed delivery; malformed deliveries are
+    set aside, with their path and landing time, in a quarantine table."""
+    from pitchlake.plans.runs import write_counted
+
+    root = fresh_store_root(spark, "validate")
+    # The report is stored once in the checkpoint folder, then both returned and used for the quarantine.
+    report = deliveries.validate_season_files(season_files_table(spark, tables_dir)).checkpoint(eager=True)
+    write_counted(deliveries.quarantine(report), os.path.join(root, "quarantine"))
+    return report
 
 
 def delivery_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -522,7 +529,7 @@ def mask_name_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct coach name with its masked form."""
     from pitchlake.functions.privacy import mask_name
 
-    coaches = _sides(spark, tables_dir).select("coach").distinct()
+    coaches = _sides(spark, tables_dir, carry=("coach",)).select("coach").distinct()
     return coaches.select("coach", mask_name(F.col("coach")).alias("coach_masked"))
 
 

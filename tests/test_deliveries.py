@@ -189,3 +189,18 @@ def test_delivery_growth_counts_new_rounds(spark):
     rows = deliveries.delivery_growth(files).orderBy("landed_at").collect()
     assert [(r.matches, r.rounds, r.prev_matches, r.new_rounds) for r in rows] == [(1, 1, None, 1), (3, 2, 1, 1)]
     assert rows[1].prev_landed_at == datetime(2024, 1, 1)
+
+
+def test_validate_job_quarantines_malformed(spark, odd_dir):
+    import glob
+
+    from pitchlake import jobs
+    from pitchlake.session import checkpoint_root
+
+    report = jobs.validate_season_files_job(spark, odd_dir)
+    malformed = report.where(F.col("status") == "MALFORMED").count()
+    folders = sorted(glob.glob(os.path.join(checkpoint_root(spark), "pitchlake", "validate-*", "quarantine")),
+                     key=os.path.getmtime)
+    quarantined = spark.read.parquet(folders[-1])
+    assert quarantined.count() == malformed
+    assert set(quarantined.columns) >= {"file_path", "landed_at"}

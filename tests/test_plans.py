@@ -90,6 +90,7 @@ def test_health_reports_missing_corrupt_and_empty(spark, scratch, refreshed):
     other = LayerStore(spark, os.path.join(scratch, "other"))
     spark.createDataFrame([], "x int").write.parquet(other.path("gold", "standings"))
     os.makedirs(other.path("gold", "goal_trend"))
+    # A deliberately corrupted table file, made up for the test.
     with open(os.path.join(other.path("gold", "goal_trend"), "part-0.parquet"), "w") as fh:
         fh.write("this is not parquet")
     health = {r.table_name: r for r in table_health(other).collect()}
@@ -145,12 +146,12 @@ def test_resume_reruns_only_unfinished_stages(spark, scratch, mid_dir, monkeypat
 
     monkeypatch.setattr(refresh_module, "build_gold", failing_gold)
     with pytest.raises(RuntimeError):
-        refresh_layers(spark, bronze, files, store, log, salt="s")
+        refresh_layers(spark, bronze, files, store, log, salt="resume-test-salt")
     monkeypatch.undo()
     todo = resume_failed_runs(read_run_log(spark, log.log_path)).collect()
     assert [(r.execution_id, r.resume_stage, r.done_stages) for r in todo] == [("run-1", "gold", 2)]
     assert todo[0].failed_message == "RuntimeError: gold tables could not be built"
-    resumed = refresh_layers(spark, bronze, files, store, log, salt="s", start_stage=todo[0].resume_stage)
+    resumed = refresh_layers(spark, bronze, files, store, log, salt="resume-test-salt", start_stage=todo[0].resume_stage)
     assert {r.layer for r in resumed.collect()} == {"gold", "security"}
     assert resume_failed_runs(read_run_log(spark, log.log_path)).count() == 0
 

@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake import schemas
 from pitchlake.functions.privacy import hide_from_plans
 from pitchlake.operators import gold, privacy, silver
 from pitchlake.plans.runs import RunLog, write_counted
@@ -39,6 +40,13 @@ WRITE_CONCURRENCY = 4
 LAYERS = (("bronze", BRONZE_TABLES), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES), ("security", SECURITY_TABLES))
 
 
+# Stored Bronze is partitioned by season, so jobs that rebuild some seasons
+# (incremental refresh) read only those seasons' folders.
+PARTITIONS = {("bronze", "matches"): ["season"]}
+# Declared schemas of stored tables whose partition column types must not be inferred.
+DECLARED = {("bronze", "matches"): schemas.BRONZE}
+
+
 class LayerStore:
     """Layer tables under one root folder, in one table format."""
 
@@ -51,9 +59,14 @@ class LayerStore:
         return layer_path(self.root, layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(layer, table))
+        reader = self.spark.read.format(self.fmt)
+        declared = DECLARED.get((layer, table))
+        if declared is not None and self.fmt == "parquet":
+            reader = reader.schema(declared)
+        return reader.load(self.path(layer, table))
 
     def write(self, df: DataFrame, layer: str, table: str, **kw) -> int:
+        kw.setdefault("partition_by", PARTITIONS.get((layer, table)))
         return write_counted(df, self.path(layer, table), self.fmt, **kw)
 
     def write_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, int]:

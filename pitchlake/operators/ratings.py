@@ -50,10 +50,12 @@ def played_matches(matches: DataFrame) -> DataFrame:
 def club_components(pairs: DataFrame) -> DataFrame:
     """(club, component) for every club of the (home, away) pairs.
 
-    Min-label propagation: each club takes the smallest label among itself
-    and its opponents until no label changes; the number of rounds is the
-    graph's diameter. Labels are checkpointed each round to keep the plan
-    short.
+    Min-label propagation with pointer jumping: each round a club takes the
+    smallest label among itself and its opponents, then the label of its
+    label, which roughly halves the remaining distance per round. Labels stay
+    club names of the same component and only decrease, so the fixpoint is
+    the smallest club name of each component. Labels are checkpointed each
+    round to keep the plan short.
     """
     checkpoint_root(pairs.sparkSession)
     edges = pairs.select(F.col("home").alias("a"), F.col("away").alias("b"))
@@ -66,9 +68,13 @@ def club_components(pairs: DataFrame) -> DataFrame:
             F.col("a").alias("club"), F.col("component").alias("offer")
         )
         best = offered.groupBy("club").agg(F.min("offer").alias("offer"))
+        stepped = labels.join(best, "club", "left").select(
+            "club", F.least("component", F.coalesce("offer", "component")).alias("component")
+        )
+        pointers = stepped.select(F.col("club").alias("component"), F.col("component").alias("via"))
         updated = (
-            labels.join(best, "club", "left")
-            .select("club", F.least("component", F.coalesce("offer", "component")).alias("component"))
+            stepped.join(pointers, "component", "left")
+            .select("club", F.least("component", F.coalesce("via", "component")).alias("component"))
             .checkpoint(eager=True)
         )
         changed = updated.join(labels.withColumnRenamed("component", "old"), "club").where(

@@ -115,3 +115,21 @@ def test_goal_minute_quartiles_within_rank_error(spark, odd_dir):
             assert v in values
             assert below - 0.01 * n <= math.ceil(q * n) <= at_most + 0.01 * n
             assert abs(v - exact) <= 1 or below <= math.ceil(q * n) <= at_most
+
+
+def _python_iso(text, force_2000s=False):
+    from tests.test_functions import python_date
+
+    if text is None:
+        return None
+    stripped = text.strip()
+    if stripped in ("", "-"):
+        return None
+    d = python_date(stripped, force_2000s)
+    return None if d is None else d.isoformat()
+
+
+def test_standardize_iso_dates(spark, odd_dir):
+    want = {(r["date"], _python_iso(r["date"])) for r in _rows(odd_dir)}
+    got = {tuple(r) for r in jobs.standardize_iso_dates_job(spark, odd_dir).collect()}
+    assert got == want

@@ -7,11 +7,14 @@ so one corrupt table cannot fail the others.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from pitchlake.plans.refresh import LAYERS, LayerStore
 
 OK, NOT_FOUND = "OK", "NOT_FOUND"
+CHECK_CONCURRENCY = 4
 
 # Tables the health check covers: Bronze, Silver and Gold (protected tables are not checked).
 CHECKED_LAYERS = ("bronze", "silver", "gold")
@@ -34,8 +37,11 @@ def check_table(store: LayerStore, layer: str, table: str) -> tuple[str, str, in
 
 
 def table_health(store: LayerStore) -> DataFrame:
-    """(table_name, status, row_count) for each of the sixteen checked tables."""
-    results = [
-        check_table(store, layer, table) for layer, tables in LAYERS if layer in CHECKED_LAYERS for table in tables
-    ]
+    """(table_name, status, row_count) for each of the sixteen checked tables.
+
+    The per-table counts are independent small jobs and run concurrently.
+    """
+    targets = [(layer, table) for layer, tables in LAYERS if layer in CHECKED_LAYERS for table in tables]
+    with ThreadPoolExecutor(max_workers=CHECK_CONCURRENCY) as pool:
+        results = list(pool.map(lambda t: check_table(store, *t), targets))
     return store.spark.createDataFrame(results, "table_name string, status string, row_count bigint")

@@ -48,7 +48,8 @@ def club_name_variants(bronze: DataFrame) -> DataFrame:
 
     Rows are first reduced to distinct (home, away) pairs with their row
     counts, so normalization runs once per pair and the later shuffles carry
-    pairs, not matches.
+    pairs, not matches. The spellings list of a key holds distinct raw names
+    only (a handful per club), never match rows.
     """
     pairs = bronze.groupBy(F.col("clubs.home").alias("home"), F.col("clubs.away").alias("away")).agg(
         F.count(F.lit(1)).alias("n")

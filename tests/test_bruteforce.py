@@ -133,3 +133,16 @@ def test_standardize_iso_dates(spark, odd_dir):
     want = {(r["date"], _python_iso(r["date"])) for r in _rows(odd_dir)}
     got = {tuple(r) for r in jobs.standardize_iso_dates_job(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_points_by_round_ends_at_the_season_table(spark, small_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    running = jobs.points_by_round_job(spark, small_dir)
+    last = running.withColumn(
+        "last", F.max("round").over(Window.partitionBy("season", "club"))
+    ).where(F.col("round") == F.col("last"))
+    final = {(r.season, r.club): (r.points, r.games) for r in last.collect()}
+    table = {(r.season, r.club): (r.points, r.games) for r in jobs.standings_job(spark, small_dir).collect()}
+    assert final == table

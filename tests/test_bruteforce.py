@@ -146,3 +146,24 @@ def test_points_by_round_ends_at_the_season_table(spark, small_dir):
     final = {(r.season, r.club): (r.points, r.games) for r in last.collect()}
     table = {(r.season, r.club): (r.points, r.games) for r in jobs.standings_job(spark, small_dir).collect()}
     assert final == table
+
+
+def test_table_laws(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    played = jobs.standings_played_only_job(spark, odd_dir)
+    per_season = played.groupBy("season").agg(
+        F.sum("wins").alias("w"), F.sum("losses").alias("l"),
+        F.sum("goals_for").alias("gf"), F.sum("goals_against").alias("ga"),
+    ).collect()
+    assert all(r.w == r.l and r.gf == r.ga for r in per_season)
+    assert played.where(F.col("games") != F.col("wins") + F.col("draws") + F.col("losses")).count() == 0
+    table = jobs.standings_job(spark, odd_dir)
+    assert table.where(F.col("points") != 3 * F.col("wins") + F.col("draws")).count() == 0
+    matches = jobs.fact_match_job(spark, odd_dir).groupBy("season").count()
+    games = {r.season: r[1] for r in table.groupBy("season").sum("games").collect()}
+    assert all(games[r.season] == 2 * r["count"] for r in matches.collect())
+    h2h = {(r.club, r.opponent): r for r in jobs.head_to_head_job(spark, odd_dir).collect()}
+    for (a, b), r in h2h.items():
+        other = h2h[(b, a)]
+        assert r.wins == other.losses and r.goals_for == other.goals_against

@@ -167,3 +167,26 @@ def test_table_laws(spark, odd_dir):
     for (a, b), r in h2h.items():
         other = h2h[(b, a)]
         assert r.wins == other.losses and r.goals_for == other.goals_against
+
+
+def test_protected_tokens_join_and_repeat(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from pitchlake.operators import privacy, silver
+    from pitchlake.sources.tables import bronze_matches_table
+
+    bronze = bronze_matches_table(spark, small_dir)
+    matches = silver.fact_match(bronze, stamp=False)
+    players = silver.stamp_lineage(silver.dim_player(silver.fact_goal(bronze), silver.fact_card(bronze)), "x")
+    salt = "made-up-salt"
+    pm = privacy.protected_matches(matches, salt)
+    pp = privacy.protected_players(players, salt)
+    club_tokens = {r.club_token for r in pp.select("club_token").distinct().collect()}
+    home_tokens = {r.home_token for r in pm.select("home_token").distinct().collect()}
+    # Every club with a carded or scoring player has the same token in both tables.
+    assert club_tokens <= home_tokens | {r.away_token for r in pm.select("away_token").distinct().collect()}
+    again = privacy.protected_matches(matches, salt).select("home_token").distinct()
+    assert {r.home_token for r in again.collect()} == home_tokens
+    other = privacy.protected_matches(matches, "another-made-up-salt").select("home_token").distinct()
+    assert not ({r.home_token for r in other.collect()} & home_tokens)
+    assert pm.where(F.col("home_coach_masked").isNotNull() & ~F.col("home_coach_masked").endswith("***")).count() == 0

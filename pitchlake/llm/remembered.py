@@ -1,0 +1,21 @@
+"""A bounded memory for the results of a function of text."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import Any
+
+LIMIT = 1 << 20
+
+
+class Remembered(dict):
+    """``self[key]`` is ``make(key)``, computed once; forgets everything when it holds ``limit`` results."""
+
+    def __init__(self, make: Callable[[str], Any], limit: int = LIMIT):
+        self.make, self.limit = make, limit
+
+    def __missing__(self, key: str) -> Any:
+        if len(self) >= self.limit:
+            self.clear()
+        self[key] = value = self.make(key)
+        return value

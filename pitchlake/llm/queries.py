@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm import bpe, decontamination, language_id, pseudonyms, quality_rules, set_join, sharding, token_files
+from pitchlake.llm import bpe, decontamination, language_id, pseudonyms, quality_rules, repeated_text, set_join, sharding, token_files
 from pitchlake.llm.tables import table
 from pitchlake.session import fresh_store_root
 
@@ -88,3 +88,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of texts that share at least 90 % of their three-word shingles."""
     return set_join.similarity_classes(table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses and keeps when strings of 100 bytes that occur earlier are removed."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return repeated_text.remove_repeats(table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

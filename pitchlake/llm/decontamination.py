@@ -50,7 +50,7 @@ class BenchmarkIndex:
         self.items = [(i, *np.unique(s, return_counts=True)) for i, s in made if len(s)]
         sets = [s for _, s in made if len(s)]
         self.lengths = np.array([len(s) for s in sets], dtype=np.int64)
-        self.prints = np.array([fingerprints(signs(s).sum(axis=0)[None])[0] for s in sets]).reshape(-1, BLOCKS)
+        self.prints = np.array([fingerprints(signs(s).sum(axis=0)[None])[0] for s in sets], dtype=np.uint8).reshape(-1, BLOCKS)
         pairs = [(h, n) for s, n in zip(sets, self.lengths, strict=True) for h in np.unique(s)]
         self.shingles = np.unique(np.array([h for h, _ in pairs], dtype=np.uint64))
         self.lengths_at: list[set[int]] = [set() for _ in self.shingles]

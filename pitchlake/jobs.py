@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pitchlake.operators import approx, cleaning, gold, privacy, quality, reports, runlog, silver
 from pitchlake.session import fresh_store_root
 from pitchlake.sources import deliveries
-from pitchlake.sources.tables import bronze_matches_table, run_log_text_table, season_files_table
+from pitchlake.sources.tables import bronze_matches_table, run_log_text_table, season_files_table, stored_run_log
 
 
 def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,26 +306,22 @@ def resume_failed_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Protected tables -----------------------------------------------------------
 
-# Salt used by the registered protected-table jobs. Deployments pass their own
-# secret salt to the operators in :mod:`pitchlake.operators.privacy`.
-EXAMPLE_SALT = "pitchlake-example-salt"
-
 
 def _dim_player_stamped(bronze: DataFrame) -> DataFrame:
     return silver.stamp_lineage(silver.dim_player(silver.fact_goal(bronze), silver.fact_card(bronze)), "silver_dim_player")
 
 
-def protected_players_job(spark: SparkSession, tables_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def protected_players_job(spark: SparkSession, tables_dir: str, salt: str) -> DataFrame:
     """Masked player table with salted tokens."""
     return privacy.protected_players(_dim_player_stamped(_bronze(spark, tables_dir)), salt)
 
 
-def protected_matches_job(spark: SparkSession, tables_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def protected_matches_job(spark: SparkSession, tables_dir: str, salt: str) -> DataFrame:
     """Masked match table with salted club tokens and masked coaches."""
     return privacy.protected_matches(_matches(spark, tables_dir), salt)
 
 
-def protected_name_leak_check_job(spark: SparkSession, tables_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def protected_name_leak_check_job(spark: SparkSession, tables_dir: str, salt: str) -> DataFrame:
     """Protected values that equal a full name (empty when masking is right)."""
     bronze = _bronze(spark, tables_dir)
     players = privacy.protected_players(_dim_player_stamped(bronze), salt)
@@ -402,14 +398,14 @@ def table_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 PUBLISH_SCHEMA = "league"
 
 
-def publish_tables_job(spark: SparkSession, tables_dir: str, schema: str = PUBLISH_SCHEMA) -> DataFrame:
+def publish_tables_job(spark: SparkSession, tables_dir: str, salt: str, schema: str = PUBLISH_SCHEMA) -> DataFrame:
     """Refresh with a salt, then register every table and the run log in the catalog."""
     from pitchlake.plans.publish import publish_tables, validate_name
 
     validate_name(schema)
-    store, _, _ = _refresh(spark, tables_dir, "publish", EXAMPLE_SALT)
+    store, _, _ = _refresh(spark, tables_dir, "publish", salt)
     return publish_tables(
-        spark, store, schema, run_log=run_log_text_table(spark, tables_dir),
+        spark, store, schema, run_log=stored_run_log(spark, tables_dir),
         schema_location=os.path.join(store.root, "_catalog", schema),
     )
 
@@ -517,12 +513,12 @@ def stamp_lineage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.stamp_lineage(silver.dim_club(_matches(spark, tables_dir)), "silver_dim_club")
 
 
-def pseudonymize_columns_job(spark: SparkSession, tables_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def pseudonymize_columns_job(spark: SparkSession, tables_dir: str, salt: str) -> DataFrame:
     """Every distinct club name with its salted token."""
-    from pitchlake.functions.privacy import pseudonymize
+    from pitchlake.functions.privacy import pseudonymize, with_salt
 
     clubs = silver.dim_club(_matches(spark, tables_dir)).select("club")
-    return clubs.select("club", pseudonymize(F.col("club"), salt).alias("club_token"))
+    return with_salt(clubs, salt).select("club", pseudonymize(F.col("club"), F.col("_salt")).alias("club_token"))
 
 
 def mask_name_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -531,8 +527,3 @@ def mask_name_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     coaches = _sides(spark, tables_dir, carry=("coach",)).select("coach").distinct()
     return coaches.select("coach", mask_name(F.col("coach")).alias("coach_masked"))
-
-
-def points_by_round_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running points and rank of every club after each round of a season."""
-    return reports.points_by_round(_sides(spark, tables_dir))

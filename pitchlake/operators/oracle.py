@@ -401,8 +401,9 @@ msgs AS (
 SELECT t.execution_id, t.resume_stage, t.done_stages, m.message AS failed_message, t.last_log_time
 FROM todo t LEFT JOIN msgs m ON m.execution_id = t.execution_id AND m.stage = t.resume_stage AND m.rn = 1"""
 
-# Token of a value as the protected tables compute it, for the example salt.
-_TOKEN = "sha256(concat_ws('|', 'pitchlake-example-salt', {}))"
+# The salt that the statements about protected tables assume.
+EXAMPLE_SALT = "pitchlake-example-salt"
+_TOKEN = f"sha256(concat_ws('|', '{EXAMPLE_SALT}', {{}}))"
 PROTECTED_MATCHES_SQL = ALL_CTES + f"""
 SELECT match_id, season, "round", match_date, {_TOKEN.format('home')} AS home_token,
   {_TOKEN.format('away')} AS away_token, home_score, away_score,
@@ -417,21 +418,3 @@ SELECT {_TOKEN.format('player_id')} AS player_token,
   CASE WHEN length(player) > 0 THEN substr(player, 1, 1) || '***' END AS masked_name,
   {_TOKEN.format('club')} AS club_token, CAST(now() AS TIMESTAMP) AS source_processed_at, CAST(now() AS TIMESTAMP) AS protected_at
 FROM dim"""
-
-POINTS_BY_ROUND_SQL = ALL_CTES + """,
-per_round AS (
-  SELECT season, club, "round", SUM(points) AS rp, COUNT(*) AS rg,
-    SUM(COALESCE(goals_for - goals_against, 0)) AS rd
-  FROM scored_sides GROUP BY season, club, "round"
-),
-running AS (
-  SELECT season, "round", club,
-    SUM(rp) OVER (PARTITION BY season, club ORDER BY "round" ROWS UNBOUNDED PRECEDING)::BIGINT AS points,
-    SUM(rg) OVER (PARTITION BY season, club ORDER BY "round" ROWS UNBOUNDED PRECEDING)::BIGINT AS games,
-    SUM(rd) OVER (PARTITION BY season, club ORDER BY "round" ROWS UNBOUNDED PRECEDING)::BIGINT AS goal_diff
-  FROM per_round
-)
-SELECT season, "round",
-  CAST(DENSE_RANK() OVER (PARTITION BY season, "round" ORDER BY points DESC, goal_diff DESC) AS INTEGER) AS rank,
-  club, points, games, goal_diff
-FROM running"""

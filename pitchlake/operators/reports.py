@@ -214,30 +214,3 @@ def stadium_usage(matches: DataFrame) -> DataFrame:
             F.max("match_date").alias("last_date"),
         )
     )
-
-
-def points_by_round(sides: DataFrame) -> DataFrame:
-    """Cumulative points, games and goal difference of every club after each round it
-    played, with its dense rank in the season table at that round.
-
-    Sides are first totalled per (season, club, round), so the running sums
-    run over one row per round a club played, partitioned by club and season.
-    """
-    per_round = sides.groupBy("season", "club", "round").agg(
-        F.sum("points").alias("round_points"),
-        F.count(F.lit(1)).alias("round_games"),
-        F.sum(F.coalesce(F.col("goals_for") - F.col("goals_against"), F.lit(0))).alias("round_goal_diff"),
-    )
-    so_far = Window.partitionBy("season", "club").orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
-    running = per_round.select(
-        "season",
-        "round",
-        "club",
-        F.sum("round_points").over(so_far).alias("points"),
-        F.sum("round_games").over(so_far).alias("games"),
-        F.sum("round_goal_diff").over(so_far).alias("goal_diff"),
-    )
-    order = Window.partitionBy("season", "round").orderBy(F.col("points").desc(), F.col("goal_diff").desc())
-    return running.withColumn("rank", F.dense_rank().over(order).cast("int")).select(
-        "season", "round", "rank", "club", "points", "games", "goal_diff"
-    )

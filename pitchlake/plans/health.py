@@ -24,7 +24,7 @@ def _status(exc: Exception) -> str:
     text = str(exc)
     if "PATH_NOT_FOUND" in text or "Path does not exist" in text:
         return NOT_FOUND
-    return f"{type(exc).__name__}: {text}"[:2000]
+    return f"{type(exc).__name__}: {text}"
 
 
 def check_table(store: LayerStore, layer: str, table: str) -> tuple[str, str, int]:

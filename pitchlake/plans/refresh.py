@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake import schemas
-from pitchlake.functions.privacy import hide_from_plans
 from pitchlake.operators import gold, privacy, silver
 from pitchlake.plans.runs import RunLog, write_counted
 from pitchlake.sources import deliveries
@@ -178,7 +177,6 @@ def refresh_layers(
     run("silver", "transform_silver", store.path("bronze", "matches"), lambda: build_silver(store))
     run("gold", "build_gold_tables", layer_path(store.root, "silver", ""), lambda: build_gold(store))
     if salt:
-        hide_from_plans(spark, salt)
         run("security", "build_security_views", layer_path(store.root, "silver", ""), lambda: build_security(store, salt))
     return spark.createDataFrame(written, "layer string, table string, rows bigint")
 

@@ -1,8 +1,8 @@
 """Season documents: whole JSON files of ``round label -> [match, ...]`` into Bronze rows.
 
-Parsing runs in the executors with Spark's VARIANT type: ``try_parse_json``
-reads a document once, each match is addressed with ``try_variant_get``, and
-a field of the wrong shape becomes NULL instead of failing the job. The shape
+Parsing runs in the executors. A document is read once into the JSON text of its
+entries, and each match becomes a VARIANT of its own, so documents of any size
+can be read. A field of the wrong shape becomes NULL instead of failing the job. The shape
 repair mirrors what the feed needs:
 
 * ``clubs``, ``goals``, ``coach``, ``formation`` that are not objects become
@@ -70,19 +70,38 @@ def _list_or_empty(v: Column, path: str, type_: str) -> Column:
     return F.coalesce(_get(v, path, type_), F.array().cast(type_))
 
 
+def season_document(body: Column) -> Column:
+    """Label -> JSON text of each top-level entry; NULL unless the body is exactly one JSON
+    object. Of entries with equal labels the last counts."""
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+
+    def last_of_each_label(doc: Column) -> Column:
+        labels = F.reverse(F.map_keys(doc))
+        last = F.filter(F.map_entries(doc), lambda e, i: F.array_position(labels, e["key"]) == F.size(doc) - i)
+        return F.map_from_entries(last)
+
+    # The lambdas take the parsed value by name, so it is parsed once.
+    single = F.filter(F.array(parsed), lambda d: F.size(d) == 1)
+    return F.get(F.transform(single, lambda d: last_of_each_label(F.get(d, F.lit(0)))), F.lit(0))
+
+
+def match_texts(entry: Column) -> Column:
+    """The JSON text of each element of an array-valued entry; NULL for other entries."""
+    return F.from_json(entry, "array<string>")
+
+
 def document_entries(docs: DataFrame, body: str = "body") -> DataFrame:
     """One row per top-level entry of each parsable document: ``label`` and ``value``.
 
     Malformed documents and documents that are not JSON objects give no rows.
     """
-    doc = F.try_parse_json(F.col(body)).try_cast("map<string,variant>")
     keep = [c for c in docs.columns if c != body]
-    return docs.select(*keep, F.explode(doc).alias("label", "value"))
+    return docs.select(*keep, F.explode(season_document(F.col(body))).alias("label", "value"))
 
 
 def round_labels(docs: DataFrame, body: str = "body", source_file: str = "_source_file") -> DataFrame:
     """Season and round of every round entry (an array-valued top-level entry) of each document."""
-    entries = document_entries(docs, body).where(F.col("value").try_cast("array<variant>").isNotNull())
+    entries = document_entries(docs, body).where(match_texts(F.col("value")).isNotNull())
     keep = [c for c in docs.columns if c != body]
     return entries.select(
         *keep,
@@ -132,9 +151,11 @@ def matches_from_documents(
         source_file,
         ingested,
         "label",
-        F.col("value").try_cast("array<variant>").alias("matches"),
+        match_texts(F.col("value")).alias("matches"),
     ).where(F.col("matches").isNotNull())
-    matches = rounds.select(source_file, ingested, "label", F.explode("matches").alias("m")).where(
+    matches = rounds.select(source_file, ingested, "label", F.explode("matches").alias("text")).select(
+        source_file, ingested, "label", F.try_parse_json("text").alias("m")
+    ).where(
         F.col("m").try_cast("map<string,variant>").isNotNull()
     )
     out = matches.select(

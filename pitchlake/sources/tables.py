@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake import schemas
@@ -46,8 +47,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def stored_run_log(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    """The run log as text, or None if none was ever written."""
+    try:
+        return spark.read.schema(schemas.RUN_LOG_TEXT).parquet(os.path.join(tables_dir, "audit_records.parquet"))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def run_log_text_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.RUN_LOG_TEXT).parquet(os.path.join(tables_dir, "audit_records.parquet"))
+    """The run log as text; an empty typed table if none was ever written."""
+    log = stored_run_log(spark, tables_dir)
+    return spark.createDataFrame([], schemas.RUN_LOG_TEXT) if log is None else log
 
 
 def layer_path(root: str, layer: str, table: str) -> str:

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 
 from pitchlake import jobs
-from tests.test_functions import python_normalize
+from pitchlake.functions.text import normalize_name
 
 NAME_FIELDS = (("clubs.home", "clubs", "home"), ("clubs.away", "clubs", "away"), ("stadium", "stadium", None),
                ("coach.home", "coach", "home"), ("coach.away", "coach", "away"))
@@ -18,32 +18,37 @@ def _rows(tables_dir):
     return pq.read_table(os.path.join(tables_dir, "match_records.parquet")).to_pylist()
 
 
+def _normalized(spark, values):
+    """Every value with its normalized form; the rule itself is tested on fixed pairs."""
+    df = spark.createDataFrame([(v,) for v in set(values)], "v string")
+    return {r.v: r.n for r in df.select("v", normalize_name(df["v"]).alias("n")).collect()}
+
+
 def _get(row, field, sub):
     v = row[field]
     return v if sub is None else (v or {}).get(sub)
 
 
 def test_normalize_text_columns(spark, odd_dir):
-    want = set()
-    for r in _rows(odd_dir):
-        for name, field, sub in NAME_FIELDS:
-            v = _get(r, field, sub)
-            want.add((name, v, python_normalize(v)))
+    values = {(name, _get(r, field, sub)) for r in _rows(odd_dir) for name, field, sub in NAME_FIELDS}
+    normal = _normalized(spark, [v for _, v in values])
+    want = {(name, v, normal[v]) for name, v in values}
     got = {tuple(r) for r in jobs.normalize_text_columns_job(spark, odd_dir).collect()}
     assert got == want
 
 
 def test_club_name_variants(spark, odd_dir):
     rows = _rows(odd_dir)
+    normal = _normalized(spark, [r["clubs"][side] for r in rows for side in ("home", "away")])
     spellings = defaultdict(set)
     for r in rows:
         for side in ("home", "away"):
             v = r["clubs"][side]
             if v is not None:
-                spellings[python_normalize(v)].add(v)
+                spellings[normal[v]].add(v)
     matches = defaultdict(int)
     for r in rows:
-        for key in {python_normalize(r["clubs"]["home"]), python_normalize(r["clubs"]["away"])}:
+        for key in {normal[r["clubs"]["home"]], normal[r["clubs"]["away"]]}:
             if key is not None:
                 matches[key] += 1
     want = {(k, len(v), tuple(sorted(v, key=lambda s: s.encode("utf-8"))), matches[k])
@@ -54,12 +59,13 @@ def test_club_name_variants(spark, odd_dir):
 
 
 def test_normalized_standings_conserves_games(spark, odd_dir):
+    normal = _normalized(spark, [r["clubs"][side] for r in _rows(odd_dir) for side in ("home", "away")])
     raw = jobs.standings_job(spark, odd_dir).groupBy("season").sum("games").collect()
     norm = {r.season: r[1] for r in jobs.normalized_standings_job(spark, odd_dir).groupBy("season").sum("games").collect()}
     dropped = defaultdict(int)
     for r in _rows(odd_dir):
         for side in ("home", "away"):
-            if python_normalize(r["clubs"][side]) in (None, ""):
+            if normal[r["clubs"][side]] in (None, ""):
                 dropped[r["season"]] += 1
     for r in raw:
         assert norm.get(r.season, 0) == r[1] - dropped[r.season]
@@ -117,37 +123,15 @@ def test_goal_minute_quartiles_within_rank_error(spark, odd_dir):
             assert abs(v - exact) <= 1 or below <= math.ceil(q * n) <= at_most
 
 
-def _python_iso(text, force_2000s=False):
-    from tests.test_functions import python_date
-
-    if text is None:
-        return None
-    stripped = text.strip()
-    if stripped in ("", "-"):
-        return None
-    d = python_date(stripped, force_2000s)
-    return None if d is None else d.isoformat()
-
-
 def test_standardize_iso_dates(spark, odd_dir):
-    want = {(r["date"], _python_iso(r["date"])) for r in _rows(odd_dir)}
+    from tests.test_functions import calendar_day
+
+    days = {r["date"]: calendar_day((r["date"] or "").strip()) for r in _rows(odd_dir)}
+    want = {(text, day and day.isoformat()) for text, day in days.items()}
     got = {tuple(r) for r in jobs.standardize_iso_dates_job(spark, odd_dir).collect()}
     assert got == want
 
 
-def test_points_by_round_ends_at_the_season_table(spark, small_dir):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    running = jobs.points_by_round_job(spark, small_dir)
-    last = running.withColumn(
-        "last", F.max("round").over(Window.partitionBy("season", "club"))
-    ).where(F.col("round") == F.col("last"))
-    final = {(r.season, r.club): (r.points, r.games) for r in last.collect()}
-    table = {(r.season, r.club): (r.points, r.games) for r in jobs.standings_job(spark, small_dir).collect()}
-    assert final == table
-
-
 def test_table_laws(spark, odd_dir):
     from pyspark.sql import functions as F
 

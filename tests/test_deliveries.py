@@ -204,3 +204,21 @@ def test_validate_job_quarantines_malformed(spark, odd_dir):
     quarantined = spark.read.parquet(folders[-1])
     assert quarantined.count() == malformed
     assert set(quarantined.columns) >= {"file_path", "landed_at"}
+
+
+def test_documents_are_read_whole_or_not_at_all(spark):
+    match = '{"clubs": {"home": "Alfa", "away": "Beta"}}'
+    # Documents made up for the test.
+    bodies = {
+        "plain": f'{{"1": [{match}], "meta": {{"a": 1}}}}',
+        "trailing text": f'{{"1": [{match}]}} trailing',
+        "two objects": f'{{"1": [{match}]}}, {{"2": [{match}]}}',
+        "array": f"[{match}]",
+        "truncated": f'{{"1": [{match}',
+        "repeated label": f'{{"1": [{match}], "1": [{match}, {match}]}}',
+        "empty": "",
+    }
+    files = spark.createDataFrame([(k, 0, v) for k, v in bodies.items()], "file_path string, t int, body string")
+    report = deliveries.validate_season_files(files.selectExpr("file_path", "timestamp_seconds(t) landed_at", "body"))
+    got = {r.file_path: r.matches for r in report.collect()}
+    assert got == {"plain": 1, "trailing text": None, "two objects": None, "array": None, "truncated": None, "repeated label": 2, "empty": None}

@@ -166,16 +166,14 @@ def test_salt_never_reaches_the_log(spark, scratch):
     assert salt not in message and message == "ValueError: could not hash with ***"
 
 
-def test_salt_is_redacted_from_plan_text(spark):
-    from pitchlake.functions.privacy import hide_from_plans
+def test_salt_stays_out_of_plans_and_settings(spark):
     from pitchlake.operators.privacy import protected_matches
 
     salt = "made-up-plan-salt"
-    hide_from_plans(spark, salt)
-    hide_from_plans(spark, salt)
     df = spark.createDataFrame([("m", 2024, 1, None, "Alfa", "Beta", 1, 0, "Ana", "Bo")],
                                "match_id string, season bigint, round bigint, match_date date, home string, "
                                "away string, home_score int, away_score int, home_coach string, away_coach string")
-    plan = protected_matches(df, salt)._jdf.queryExecution().toString()
-    assert salt not in plan
-    assert spark.conf.get("spark.sql.redaction.string.regex").count("made\\-up\\-plan\\-salt") == 1
+    protected = protected_matches(df, salt)
+    assert protected.count() == 1
+    assert salt not in protected._jdf.queryExecution().toString()
+    assert salt not in str(spark.sparkContext.getConf().getAll())

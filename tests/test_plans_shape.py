@@ -1,6 +1,8 @@
 """Physical plan checks: no Python evaluation in the default jobs, one Bronze scan per
 fact, and only the needed columns read."""
 
+from functools import partial
+
 import pytest
 
 from pitchlake import jobs
@@ -8,7 +10,7 @@ from pitchlake import jobs
 NO_PYTHON = [
     jobs.fact_match_job, jobs.fact_goal_job, jobs.fact_card_job, jobs.fact_stat_job, jobs.standings_job,
     jobs.scorer_ranking_job, jobs.goals_by_interval_job, jobs.normalized_standings_job, jobs.club_name_variants_job,
-    jobs.validate_season_files_job, jobs.bronze_merge_deliveries_job, jobs.protected_matches_job,
+    jobs.validate_season_files_job, jobs.bronze_merge_deliveries_job, partial(jobs.protected_matches_job, salt="made-up-salt"),
 ]
 
 
@@ -16,7 +18,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", NO_PYTHON, ids=[j.__name__ for j in NO_PYTHON])
+@pytest.mark.parametrize("job", NO_PYTHON, ids=[getattr(j, "func", j).__name__ for j in NO_PYTHON])
 def test_no_python_in_plan(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan

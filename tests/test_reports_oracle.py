@@ -1,6 +1,8 @@
 """Reports, quality checks, cleaning steps, run-log reports and protected tables
 against their DuckDB statements, on whole tables."""
 
+from functools import partial
+
 import pytest
 
 from pitchlake import jobs
@@ -34,13 +36,12 @@ CASES = [
     (jobs.failed_stage_report_job, oracle.FAILED_STAGE_REPORT_SQL),
     (jobs.stage_duration_summary_job, oracle.STAGE_DURATION_SUMMARY_SQL),
     (jobs.resume_failed_runs_job, oracle.RESUME_FAILED_RUNS_SQL),
-    (jobs.protected_matches_job, oracle.PROTECTED_MATCHES_SQL),
-    (jobs.protected_players_job, oracle.PROTECTED_PLAYERS_SQL),
-    (jobs.points_by_round_job, oracle.POINTS_BY_ROUND_SQL),
+    (partial(jobs.protected_matches_job, salt=oracle.EXAMPLE_SALT), oracle.PROTECTED_MATCHES_SQL),
+    (partial(jobs.protected_players_job, salt=oracle.EXAMPLE_SALT), oracle.PROTECTED_PLAYERS_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[getattr(c[0], "func", c[0]).__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_oracle(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
@@ -48,4 +49,4 @@ def test_matches_oracle(spark, request, which, job, sql):
 
 
 def test_leak_check_is_empty(spark, odd_dir):
-    assert jobs.protected_name_leak_check_job(spark, odd_dir).count() == 0
+    assert jobs.protected_name_leak_check_job(spark, odd_dir, "made-up-salt").count() == 0

@@ -41,7 +41,6 @@ PART_BITS = 20
 ANCHOR_BYTES = 1 << 13
 SORTED_AT_ONCE = 1 << 19
 GATHERED = 1 << 21
-WORD = 0xFFFFFFFFFFFFFFFF
 
 
 @lru_cache(1)
@@ -131,10 +130,13 @@ def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        found = []
         for doc, start, piece in zip(batch["doc"], batch["start"], batch["piece"], strict=True):
             letters = np.frombuffer(piece, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
             one, two = run_hashes(letters, LENGTH), run_hashes(letters * letters, LENGTH, BASE ^ 0x5A5A5A5A00)
-            yield pd.DataFrame({"h1": one.view(np.int64), "h2": two.view(np.int64), "doc": doc, "start": start + np.arange(len(one))})
+            found.append((one.view(np.int64), two.view(np.int64), np.full(len(one), doc), start + np.arange(len(one))))
+        if found:
+            yield pd.DataFrame(dict(zip(("h1", "h2", "doc", "start"), map(np.concatenate, zip(*found)), strict=True)))
 
 
 def equal_strings(data: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -254,7 +256,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return rows.join(own, "doc").mapInPandas(fetch, schema)
 
     strings = "doc long, start long, n long"
-    sorted_out = pieces(False).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(sort_fragments, strings)
+    # Sorting takes long for its few bytes, so its tasks are not merged by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_out = pieces(False).repartition(tasks, "anchor").sortWithinPartitions("anchor").mapInPandas(sort_fragments, strings)
     hashed = stored(pieces(True).mapInPandas(hash_strings, "h1 long, h2 long, doc long, start long"), "strings")
     first = hashed.groupBy("h1", "h2").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("c")).where("c > 1")
     later = hashed.join(first, ["h1", "h2"]).where(F.struct("doc", "start") > F.col("first"))

@@ -23,7 +23,7 @@ from pitchlake import schemas
 from pitchlake.operators import gold, privacy, silver
 from pitchlake.plans.runs import RunLog, write_counted
 from pitchlake.sources import deliveries
-from pitchlake.sources.tables import DEFAULT_FORMAT, layer_path
+from pitchlake.sources.tables import DEFAULT_FORMAT, layer_path, read_table
 
 BRONZE_TABLES = ("matches",)
 SILVER_TABLES = ("fact_match", "fact_goal", "fact_card", "fact_stat", "dim_club", "dim_stadium", "dim_player")
@@ -58,11 +58,7 @@ class LayerStore:
         return layer_path(self.root, layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        reader = self.spark.read.format(self.fmt)
-        declared = DECLARED.get((layer, table))
-        if declared is not None and self.fmt == "parquet":
-            reader = reader.schema(declared)
-        return reader.load(self.path(layer, table))
+        return read_table(self.spark, self.path(layer, table), self.fmt, DECLARED.get((layer, table)))
 
     def write(self, df: DataFrame, layer: str, table: str, **kw) -> int:
         kw.setdefault("partition_by", PARTITIONS.get((layer, table)))
@@ -193,10 +189,9 @@ def incremental_standings(
 
     The merged Bronze is written first, then the standings of touched seasons
     are rebuilt from it. With Delta, only the touched seasons' rows are
-    replaced (``replaceWhere``); with Parquet the small standings table is
-    rewritten from its checkpointed old rows plus the rebuilt ones, so a path
-    is never overwritten while the same plan reads it. Seasons that lost all
-    rows disappear. The touched seasons are logged in the run log.
+    replaced (``replaceWhere``); with Parquet a new version of the small
+    standings table is written from its old rows plus the rebuilt ones. Seasons
+    that lost all rows disappear. The touched seasons are logged in the run log.
     """
     touched_df = deliveries.touched_seasons(bronze, season_files)
     # One value per season: a list bounded by the number of seasons, not rows.
@@ -211,8 +206,6 @@ def incremental_standings(
             obs_rows = write_counted(rebuilt, store.path("gold", "standings"), "delta", replaceWhere=cond)
         else:
             kept = store.read("gold", "standings").where(~F.col("season").isin(touched))
-            # Materialize the new version in the checkpoint folder before the old files are replaced.
-            new = kept.unionByName(rebuilt).checkpoint(eager=True)
-            obs_rows = store.write(new, "gold", "standings")
+            obs_rows = store.write(kept.unionByName(rebuilt), "gold", "standings")
         result.add("standings", obs_rows)
     return store.read("gold", "standings")

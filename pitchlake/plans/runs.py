@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.schemas import RUN_LOG_TEXT
-from pitchlake.sources.tables import DEFAULT_FORMAT
+from pitchlake.sources.tables import DEFAULT_FORMAT, replace_table
 
 MESSAGE_LIMIT = 2000
 SUCCESS, FAILED = "SUCCESS", "FAILED"
@@ -36,12 +36,7 @@ def write_counted(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition
     """Replace the table at ``path`` with ``df`` and return the rows written,
     counted during the write."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("overwrite")
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt, partition_by, **options)
     return int(obs.get["rows"])
 
 

@@ -1,17 +1,22 @@
 """Stored tables: load input tables by name, and read or replace layer tables.
 
-Layer tables live under one data root as ``<root>/<layer>/<table>``. Parquet
-is the default format; pass ``fmt="delta"`` where Delta Lake is installed to
-get atomic replacement. A Parquet overwrite is not atomic, so never overwrite
-a path that the same plan is reading.
+Layer tables live under one data root as ``<root>/<layer>/<table>``. Parquet is the
+default format. Replacing a Parquet table writes a new version folder beside the
+older ones, and readers take the newest version whose write has finished. A failed
+write therefore leaves the last good table in place, and a plan may read a table that
+it replaces. Older versions stay until the owner of the store removes them. With
+``fmt="delta"``, where Delta Lake is installed, its own log does the same.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pitchlake import schemas
 
@@ -67,9 +72,50 @@ def layer_path(root: str, layer: str, table: str) -> str:
     return os.path.join(root, layer, table)
 
 
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder with the newest complete version of the Parquet table at ``path``.
+
+    A table without versions is read from ``path`` itself. If no version was ever
+    completed, the returned folder does not exist, as for a table never written.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(hadoop.Path(path, "version-*")) or []
+    versions = sorted((status.getPath().toString() for status in found), reverse=True)
+    complete = (v for v in versions if fs.exists(hadoop.Path(v, "_SUCCESS")))
+    return next(complete, os.path.join(path, "version-none") if versions else path)
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: StructType | None = None) -> DataFrame:
+    """The current rows of the table at ``path``."""
+    if fmt != "parquet":
+        return spark.read.format(fmt).load(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(current_version(spark, path))
+
+
+def replace_table(
+    df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None, **options
+) -> None:
+    """Replace the rows and schema of the table at ``path``; until the write has finished, readers see the old ones.
+
+    Rows of a partitioned table are gathered by partition first, so the number of files follows
+    the size of the partitions; adaptive execution splits the large ones."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.format(fmt).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if fmt != "parquet":
+        writer.mode("overwrite").option("overwriteSchema", "replaceWhere" not in options).save(path)
+        return
+    version = f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(os.path.join(path, version))
+
+
 def scan_layer_table(spark: SparkSession, root: str, layer: str, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Load a stored table by layer and name."""
-    return spark.read.format(fmt).load(layer_path(root, layer, table))
+    return read_table(spark, layer_path(root, layer, table), fmt)
 
 
 def overwrite_layer_table(
@@ -77,8 +123,5 @@ def overwrite_layer_table(
 ) -> str:
     """Replace a table's rows and schema, so reruns never accumulate rows."""
     path = layer_path(root, layer, table)
-    writer = df.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    replace_table(df, path, fmt, partition_by)
     return path

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -69,7 +70,9 @@ def http_header(headers: bytes, name: str) -> str | None:
 
 
 def whole(content: bytes) -> bytes:
-    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+    """The content, unpacked if it is gzipped. It is read as a stream: ``gzip.decompress`` copies all
+    that follows a member after each one."""
+    return gzip.GzipFile(fileobj=io.BytesIO(content)).read() if content[:2] == b"\x1f\x8b" else content
 
 
 def arc_records(content: bytes) -> Iterator[ArcRecord]:

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -54,10 +56,13 @@ class BytePairCodec:
         vocab, characters = spec["model"]["vocab"], byte_characters()
         byte_of = {c: b for b, c in enumerate(characters)}
         self.byte_ids = [vocab[c] for c in characters]
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
+        # For each left symbol, the shifted rank of its pair with a right one. The last place is for symbol -1.
+        self.ranks: list[dict[int, int]] = [{} for _ in range(max(vocab.values()) + 2)]
+        self.merged: list[int] = []
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.merges.setdefault((vocab[left], vocab[right]), (rank << POSITION_BITS, vocab[left + right]))
+            self.ranks[vocab[left]].setdefault(vocab[right], rank << POSITION_BITS)
+            self.merged.append(vocab[left + right])
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.bytes_of = {i: bytes(byte_of[c] for c in token) for token, i in vocab.items()}
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
@@ -66,55 +71,51 @@ class BytePairCodec:
         self.after_space = Remembered(lambda chunk: self.encode_pieces(" " + chunk))
 
     def encode_piece(self, piece: str) -> list[int]:
-        symbols = [self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")]
-        n, merges = len(symbols), self.merges
-        leaves = [
-            pair[0] | i if (pair := merges.get((symbols[i], symbols[i + 1]))) else NO_PAIR for i in range(n - 1)
-        ] + [NO_PAIR]
+        ranks, merged = self.ranks, self.merged
+        # Symbol -1 closes the ring of neighbours; no pair holds it.
+        symbols = [self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")] + [-1]
+        n = len(symbols)
+        leaves = [ranks[a].get(b, NO_PAIR) | i for i, (a, b) in enumerate(pairwise(symbols))] + [NO_PAIR]
         levels = [leaves]
         while len(levels[-1]) > FAN_OUT:
             below = levels[-1]
             levels.append([min(below[i : i + FAN_OUT]) for i in range(0, len(below), FAN_OUT)])
-        top, after, before = levels[-1], list(range(1, n + 1)), list(range(-1, n - 1))
-        while (least := min(top)) != NO_PAIR:
+        top, after, before = levels[-1], list(range(1, n + 1)), [n - 1, *range(n - 1)]
+        while (least := min(top)) < NO_PAIR:
             i = least & POSITION
             gone, prev = after[i], before[i]
-            symbols[i] = merges[symbols[i], symbols[gone]][1]
-            symbols[gone] = -1
-            after[i] = nxt = after[gone]
-            leaves[gone] = leaves[i] = NO_PAIR
-            if nxt < n:
-                before[nxt] = i
-                if pair := merges.get((symbols[i], symbols[nxt])):
-                    leaves[i] = pair[0] | i
-            if prev >= 0:
-                pair = merges.get((symbols[prev], symbols[i]))
-                leaves[prev] = pair[0] | prev if pair else NO_PAIR
-            nodes = {max(prev, 0), i, gone}
-            for below, level in zip(levels, levels[1:]):
-                nodes = {node >> FAN_OUT_BITS for node in nodes}
-                for node in nodes:
-                    level[node] = min(below[node << FAN_OUT_BITS : (node + 1) << FAN_OUT_BITS])
+            symbols[i] = new = merged[least >> POSITION_BITS]
+            after[i] = following = after[gone]
+            before[following] = i
+            symbols[gone], leaves[gone] = -1, NO_PAIR
+            leaves[i] = ranks[new].get(symbols[following], NO_PAIR) | i
+            leaves[prev] = ranks[symbols[prev]].get(new, NO_PAIR) | prev
+            if top is not leaves:
+                nodes = {prev, i, gone}
+                for below, level in pairwise(levels):
+                    nodes = {node >> FAN_OUT_BITS for node in nodes}
+                    for node in nodes:
+                        level[node] = min(below[node << FAN_OUT_BITS : (node + 1) << FAN_OUT_BITS])
         return [s for s in symbols if s >= 0]
 
-    def encode_pieces(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self.encode_piece, PIECES.findall(text))))
+    def encode_pieces(self, text: str) -> bytes:
+        return array("i", chain.from_iterable(map(self.encode_piece, PIECES.findall(text)))).tobytes()
 
-    def encode_plain(self, text: str) -> Iterable[int]:
+    def encode_plain(self, text: str) -> bytes:
         """The ids of a text without special tokens. It is cut before its spaces, where pieces
         begin too, so that what stands between two spaces needs to be merged only once."""
         if SPACE_INSIDE.search(text):
             return self.encode_pieces(text)
         first, *chunks = text.split(" ")
-        return chain(self.encode_pieces(first), chain.from_iterable(map(self.after_space.__getitem__, chunks)))
+        return self.encode_pieces(first) + b"".join(map(self.after_space.__getitem__, chunks))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if self.split_special is None or not self.split_special.search(text):
-            return list(self.encode_plain(text))
-        ids: list[int] = []
-        for part in self.split_special.split(text):
-            ids.extend([self.special[part]] if part in self.special else self.encode_plain(part))
-        return ids
+            ids = self.encode_plain(text)
+        else:
+            parts = self.split_special.split(text)
+            ids = b"".join(array("i", [self.special[p]]).tobytes() if p in self.special else self.encode_plain(p) for p in parts)
+        return np.frombuffer(ids, dtype=np.intc)
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -145,6 +146,6 @@ def decode_ids(docs: DataFrame, tokenizer_json: str, ids: str = "ids", text: str
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         own = codec(shared.value)
-        return pd.Series([own.decode(() if i is None else i) for i in ids], dtype=object)
+        return pd.Series([own.decode(() if i is None else i.tolist()) for i in ids], dtype=object)
 
     return docs.withColumn(text, decode(F.col(f"`{ids}`")))

@@ -13,9 +13,8 @@ blocks, so a very long one fills a block of its own.
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,10 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchlake.llm.remembered import Remembered
-
 IDS_IN_BLOCK = 1 << 18
-WORDS = re.compile(r"[ \t-\r]+")
+#: Texts that are split into words at the same time.
+TEXTS_AT_ONCE = 64
+#: Distinct words that go through the library in one call, and that a worker remembers.
+WORDS_AT_ONCE = 1 << 12
+WORDS_KEPT = 1 << 20
 SCHEMA = (
     "shard int, block int, bits int, start_in_shard long, n_ids long,"
     " doc_ids array<long>, doc_starts array<long>, packed binary"
@@ -60,9 +61,15 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
     return (word >> (bit & 7).astype(np.uint64) & np.uint64((1 << bits) - 1)).astype(np.uint32)
 
 
+def only_spaces(text: str) -> str:
+    for c in "\t\n\v\f\r":
+        text = text.replace(c, " ")
+    return text
+
+
 @lru_cache(2)
-def word_ids(tokenizer_json: str) -> tuple[Remembered, int]:
-    """The ids of a word as bytes, and the vocabulary's size; one for each worker process.
+def text_encoder(tokenizer_json: str) -> tuple[Callable[[list[str]], list[bytes]], int]:
+    """Gives the ids of each of a list of texts as bytes, and the vocabulary's size; one for each worker process.
 
     The tokenizer must treat words between white space alone, as vocabularies that drop white space do."""
     from tokenizers import Tokenizer
@@ -71,10 +78,30 @@ def word_ids(tokenizer_json: str) -> tuple[Remembered, int]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(word: str) -> bytes:
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
+    known: dict[str, bytes] = {}
+
+    def encode(texts: list[str]) -> list[bytes]:
+        if len(known) >= WORDS_KEPT:
+            known.clear()
+        split = [only_spaces(t).split(" ") for t in texts]
+        new = list(set().union(*split).difference(known))
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            some = new[i : i + WORDS_AT_ONCE]
+            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, dtype=np.uint32).tobytes()
+            ends = (4 * np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(some)))).tolist()
+            known.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
-    return Remembered(encode), tokenizer.get_vocab_size()
+    return encode, tokenizer.get_vocab_size()
+
+
+def encoded(batches: Iterator[pd.DataFrame], encode: Callable[[list[str]], list[bytes]]) -> Iterator[tuple[int, bytes]]:
+    """The key and ids of every row."""
+    for batch in batches:
+        for i in range(0, len(batch), TEXTS_AT_ONCE):
+            some = batch.iloc[i : i + TEXTS_AT_ONCE]
+            yield from zip(some["key"], encode([t or "" for t in some["text"]]), strict=True)
 
 
 def write_token_files(
@@ -84,9 +111,9 @@ def write_token_files(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of, vocabulary = word_ids(shared.value)
+        encode, vocabulary = text_encoder(shared.value)
         bits = max(vocabulary - 1, end_id, 1).bit_length()
-        end = np.uint32(end_id).tobytes()
+        end = np.array([end_id], dtype=np.uint32)
         shard, block, before = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int] = []
         parts: list[np.ndarray] = []
@@ -99,15 +126,13 @@ def write_token_files(
             return pd.DataFrame([[shard, block, bits, before, held, doc_ids, starts, packed]], columns=[
                 "shard", "block", "bits", "start_in_shard", "n_ids", "doc_ids", "doc_starts", "packed"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch["key"], batch["text"], strict=True):
-                words = WORDS.split(text or "")
-                doc_ids.append(doc_id)
-                parts.append(np.frombuffer(b"".join([*map(ids_of.__getitem__, words), end]), dtype=np.uint32))
-                held += len(parts[-1])
-                if held >= IDS_IN_BLOCK:
-                    yield row()
-                    block, before, held, doc_ids, parts = block + 1, before + held, 0, [], []
+        for doc_id, ids in encoded(batches, encode):
+            doc_ids.append(doc_id)
+            parts.append(np.append(np.frombuffer(ids, dtype=np.uint32), end))
+            held += len(parts[-1])
+            if held >= IDS_IN_BLOCK:
+                yield row()
+                block, before, held, doc_ids, parts = block + 1, before + held, 0, [], []
         if parts:
             yield row()
 

@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.llm.tables import limit_batches
+
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How byte-level vocabularies split a text before merging.
 PIECES = regex.compile(
@@ -253,6 +255,7 @@ def codec(tokenizer_json: str) -> BytePairCodec:
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Adds (or replaces) an array of token ids."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     @F.pandas_udf("array<int>")
@@ -265,6 +268,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", ids:
 
 def decode_ids(docs: DataFrame, tokenizer_json: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Adds (or replaces) the text that the ids stand for; NULL ids count as none."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     @F.pandas_udf("string")

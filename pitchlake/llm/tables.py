@@ -7,7 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake.session import fresh_store_root
 
 
+BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Texts can be long, so Python workers get them in batches of a few MB, unless the session has a limit of its own."""
+    if spark.conf.get(BYTES_PER_BATCH, None) is None:
+        spark.conf.set(BYTES_PER_BATCH, "4m")
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

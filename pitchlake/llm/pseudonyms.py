@@ -27,20 +27,37 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
-#: Kinds of values in the order in which they are tried at a position.
+#: E-mail addresses, credentials, and places where one of ``NUMBERS`` may start.
 VALUES = re.compile(
     r"""
     (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
   | (?P<credential>(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![0-9A-Za-z])
       | (?<![A-Za-z0-9])(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?"?[^\s"]{8,}"?)
-  | (?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d))
-  | (?P<date>(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d]|[./-]\d))
-  | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d))
-  | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
-  | (?P<phone>(?<![\w(])\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\d]|[.-]\d))
+  | (?P<number>(?<!\d)[+(]?\d(?=[\d\x20()./-]{6}))
     """,
     re.VERBOSE | re.ASCII,
 )
+#: Numbers in their usual notation, in the order in which they are tried at a position.
+USUAL = [
+    (kind, re.compile(pattern, re.ASCII))
+    for kind, pattern in (
+        ("ip", r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"),
+        ("date", r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\d|[./-]\d)"),
+        ("ssn", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"),
+        ("card", r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d|-\d)"),
+        ("phone", r"(?<!\w)(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{3}\)|\d{3})[ .-]?[1-9]\d\d[ .-]\d{4}(?!\d|[.-]\d)"),
+        ("phone", r"(?<!\w)0\d{1,4}[ .-]\d{3,4}[ .-]\d{3,4}(?!\d|[.-]\d| \d{4})"),
+    )
+]
+#: Numbers in other groupings. These patterns can reach into the number behind the next space.
+NUMBERS = USUAL + [
+    (kind, re.compile(pattern, re.ASCII))
+    for kind, pattern in (
+        *(("card", rf"(?<![\d-])\d{{4,}}(?:[ -]\d{{4,}}){{{n}}}(?!\d|-\d)") for n in (3, 2, 1)),
+        ("card", r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!\d|-\d)"),
+        ("phone", r"(?<!\w)\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d|[.-]\d)"),
+    )
+]
 CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 CLASS_OF = {c: own for own in CLASSES for c in own}
 
@@ -95,7 +112,7 @@ class Pseudonyms:
 
     def card(self, value: str) -> str | None:
         digits = re.sub(r"\D", "", value)
-        if luhn_digit(digits[:-1]) != digits[-1]:
+        if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
             return None
         body = self.characters(digits[:-1], "card")
         new = iter(body + luhn_digit(body))
@@ -140,17 +157,42 @@ class Pseudonyms:
         make: Callable[[str], str | None] = getattr(self, kind)
         return make(value)
 
+    def next_number(self, text: str, match: re.Match[str]) -> int | None:
+        """Where a number in usual notation starts inside the match and ends with it or behind it."""
+        at = match.start()
+        while (at := text.find(" ", at, match.end()) + 1) > 0:
+            for kind, pattern in USUAL:
+                other = pattern.match(text, at)
+                if other and other.end() >= match.end() and self.replace_value(kind, other.group()):
+                    return at
+        return None
+
+    def number(self, text: str, start: int) -> tuple[int, str] | None:
+        """End and pseudonym of the number that starts here, if it is valid as any kind."""
+        for i, (kind, pattern) in enumerate(NUMBERS):
+            match = pattern.match(text, start)
+            if match and i >= len(USUAL) and (end := self.next_number(text, match)):
+                match = pattern.match(text, start, end)
+            if match and (new := self.replace_value(kind, match.group())) is not None:
+                return match.end(), new
+        return None
+
     def replace(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and how many values it held."""
-        found = 0
-
-        def one(match: re.Match[str]) -> str:
-            nonlocal found
-            new = self.replace_value(match.lastgroup, match.group())
-            found += new is not None
-            return match.group() if new is None else new
-
-        return VALUES.sub(one, text), found
+        out, found, done, at = [], 0, 0, 0
+        while match := VALUES.search(text, at):
+            start, kind = match.start(), match.lastgroup
+            if kind == "number":
+                value = self.number(text, start)
+            else:
+                value = match.end(), self.replace_value(kind, match.group())
+            if value is None:
+                at = start + 1
+                continue
+            out += text[done:start], value[1]
+            found += 1
+            done = at = value[0]
+        return "".join([*out, text[done:]]), found
 
 
 def pseudonymize_texts(docs: DataFrame, key: bytes | None = None, text: str = "text", count: str | None = None) -> DataFrame:

@@ -45,6 +45,7 @@ USUAL = [
         ("date", r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\d|[./-]\d)"),
         ("ssn", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"),
         ("card", r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d|-\d)"),
+        ("phone", r"(?<!\w)\+\d{9,15}(?!\d)"),
         ("phone", r"(?<!\w)(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{3}\)|\d{3})[ .-]?[1-9]\d\d[ .-]\d{4}(?!\d|[.-]\d)"),
         ("phone", r"(?<!\w)0\d{1,4}[ .-]\d{3,4}[ .-]\d{3,4}(?!\d|[.-]\d| \d{4})"),
     )
@@ -53,11 +54,14 @@ USUAL = [
 NUMBERS = USUAL + [
     (kind, re.compile(pattern, re.ASCII))
     for kind, pattern in (
+        ("phone", r"(?<!\w)\+\d{1,4}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ ./-]?\d(?<!\d{6} \d)){4,13}(?!\d|[.-]\d)"),
         *(("card", rf"(?<![\d-])\d{{4,}}(?:[ -]\d{{4,}}){{{n}}}(?!\d|-\d)") for n in (3, 2, 1)),
         ("card", r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!\d|-\d)"),
         ("phone", r"(?<!\w)\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d|[.-]\d)"),
     )
 ]
+#: A country code, also where no separator follows it.
+COUNTRY = re.compile(r"\+(?:\d{1,3}(?=\D)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})", re.ASCII)
 CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 CLASS_OF = {c: own for own in CLASSES for c in own}
 
@@ -143,8 +147,8 @@ class Pseudonyms:
     def phone(self, value: str) -> str | None:
         if not 9 <= sum(c.isdigit() for c in value) <= 15:
             return None
-        country = re.match(r"(?:\+\d{1,3}(?=\D))?", value).group()
-        return country + self.characters(value[len(country) :], "phone")
+        country = code.end() if (code := COUNTRY.match(value)) else 0
+        return value[:country] + self.characters(value[country:], "phone")
 
     def credential(self, value: str) -> str:
         head = re.match(r"AKIA|\w+\s?[=:]\s?", value).group()

@@ -110,8 +110,9 @@ def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.DataFrame(dict(zip(("anchor", "content", "doc", "start", "n", "twice"), map(np.concatenate, zip(*found)))))
         rows = rows.sort_values(["anchor", "content", "doc", "start"], ignore_index=True)
         same = ~rows[["anchor", "content"]].diff().any(axis=1) & (rows.index > 0)
-        moved = rows[["doc", "start"]].diff().any(axis=1)
-        rows["known"] = same & moved.groupby((~same).cumsum()).cummax().where(same, False).astype(bool)
+        # Rows that share a key and a start are one fragment: a run is known from the first other place on.
+        moved = same & rows[["doc", "start"]].diff().any(axis=1)
+        rows["known"] = moved.groupby((~same).cumsum()).cummax().astype(bool)
         own = mix(rows["doc"].to_numpy().astype(np.uint64) * np.uint64(BASE) + rows["start"].to_numpy().astype(np.uint64))
         # Real anchors end in eight ones.
         rows["anchor"] = np.where(rows["known"], (own & ~np.uint64(255)).view(np.int64), rows["anchor"])

@@ -30,13 +30,17 @@ RULES: dict[str, str] = {
     "long_words": "word_chars > 16 * n_words",
     "symbols": "10 * n_symbols > n_words",
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_line_chars": "100 * dup_line_chars > 30 * line_chars",
 }
 
 #: Policy version -> names of the rules that reject a document.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("few_words", "repeated_phrases"),
-    "v1": tuple(RULES),
+    "v1": ("few_words", "repeated_phrases", "short_words", "long_words", "symbols", "repeated_lines"),
+    # One short line that occurs twice says little about a text of few lines, so characters count.
+    "v2": ("few_words", "repeated_phrases", "short_words", "long_words", "symbols", "repeated_line_chars"),
 }
+NEWEST = "v2"
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -86,6 +90,10 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) >= 4, counted).otherwise(F.lit(0).cast("long"))
 
 
+def characters(texts: Column) -> Column:
+    return F.length(F.array_join(texts, "")).cast("long")
+
+
 def measurements(text: Column) -> Column:
     """One struct of counts for a text."""
     text = F.coalesce(text, F.lit(""))
@@ -94,13 +102,18 @@ def measurements(text: Column) -> Column:
     def over_words(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            characters(words).alias("word_chars"),
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             bound(
                 lines,
-                lambda kept: F.struct(
-                    F.size(kept).cast("long").alias("n"),
-                    (F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("dup"),
+                lambda kept: bound(
+                    F.array_distinct(kept),
+                    lambda distinct: F.struct(
+                        F.size(kept).cast("long").alias("n"),
+                        (F.size(kept) - F.size(distinct)).cast("long").alias("dup"),
+                        characters(kept).alias("chars"),
+                        (characters(kept) - characters(distinct)).alias("dup_chars"),
+                    ),
                 ),
             ).alias("lines"),
             repeated_words(words).alias("n_repeat_words"),
@@ -120,6 +133,8 @@ def with_ledger(docs: DataFrame, text: str = "text", ledger: str = "quality") ->
         raw["lines"]["n"].alias("n_lines"),
         raw["lines"]["dup"].alias("n_dup_lines"),
         raw["n_repeat_words"].alias("n_repeat_words"),
+        raw["lines"]["chars"].alias("line_chars"),
+        raw["lines"]["dup_chars"].alias("dup_line_chars"),
     )
     kept = [c for c in docs.columns if c != ledger]
     # The input rides in one struct, so none of its names can clash with ours.
@@ -128,7 +143,7 @@ def with_ledger(docs: DataFrame, text: str = "text", ledger: str = "quality") ->
     failed = F.lit(0).cast("long")
     for bit, condition in enumerate(RULES.values()):
         failed = failed.bitwiseOR(F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))
-    names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+    names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "line_chars", "dup_line_chars")
     return rows.select(
         *[F.col("row").getField(c).alias(c) for c in kept],
         F.struct(*[F.col(n) for n in names], failed.alias("failed")).alias(ledger),
@@ -145,7 +160,7 @@ def passes(policy: str, ledger: str = "quality") -> Column:
     return F.col(f"`{ledger}`")["failed"].bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
-def keep_passing(docs: DataFrame, policy: str = "v1", text: str = "text") -> DataFrame:
+def keep_passing(docs: DataFrame, policy: str = NEWEST, text: str = "text") -> DataFrame:
     """The documents that the policy keeps, in their own columns."""
     name = "quality"
     while name in docs.columns:
@@ -153,7 +168,7 @@ def keep_passing(docs: DataFrame, policy: str = "v1", text: str = "text") -> Dat
     return with_ledger(docs, text, name).where(passes(policy, name)).drop(name)
 
 
-def ablations(ledgers: DataFrame, policy: str = "v1", ledger: str = "quality") -> DataFrame:
+def ablations(ledgers: DataFrame, policy: str = NEWEST, ledger: str = "quality") -> DataFrame:
     """For each rule of a policy: documents it rejects, and those that only it rejects,
     which the policy would keep without it. One aggregate over the ledger."""
     names, mask = list(RULES), policy_mask(policy)

@@ -26,9 +26,9 @@ def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     base_failed = ~quality_rules.passes("base")
     return ledger.select(
         "doc_id",
-        *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars")],
         base_failed.alias("base_failed"),
-        (~base_failed & quality_rules.passes("v1")).alias("kept"),
+        (~base_failed & quality_rules.passes(quality_rules.NEWEST)).alias("kept"),
         F.col("quality.failed").alias("failed_rules"),
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -63,6 +64,8 @@ BRONZE = StructType(
         StructField("stats", ArrayType(STAT)),
         StructField("_source_file", StringType()),
         StructField("_ingestion_date", TimestampType()),
+        # Fields of the match that have no column here: name -> JSON text.
+        StructField("other_fields", MapType(StringType(), StringType())),
     ]
 )
 

@@ -9,7 +9,8 @@ repair mirrors what the feed needs:
   ``{home: "", away: ""}``; objects are kept, so a missing key stays NULL;
 * ``cards`` that is not an object gets two NULL sides, and a side of the
   wrong shape is NULL;
-* ``goalsPlayer.home``/``away`` and ``stats`` that are not arrays become ``[]``.
+* ``goalsPlayer.home``/``away`` and ``stats`` that are not arrays become ``[]``;
+* fields without a column of their own are kept as JSON text in ``other_fields``.
 
 One document is one row, so a single document is read by one task; very large
 inputs should be delivered as JSON Lines (see :mod:`pitchlake.sources.jsonl`).
@@ -30,6 +31,10 @@ SEASON_PATTERN = r"(?<![0-9])([0-9]{4})(?![0-9])"
 ROUND_PATTERN = r"([0-9]+)"
 
 _PAIR = "struct<away:string,home:string>"
+# Fields of a match object that have a Bronze column.
+MATCH_FIELDS = (
+    "cards", "clubs", "coach", "date", "formation", "goals", "goalsPlayer", "hour", "note", "stadium", "stats",
+)
 
 
 def _ddl(field: str) -> str:
@@ -134,6 +139,10 @@ def conform_match(m: Column) -> list[Column]:
         _get(m, "$.note", "string").alias("note"),
         _get(m, "$.stadium", "string").alias("stadium"),
         _list_or_empty(m, "$.stats", _ddl("stats")).alias("stats"),
+        F.transform_values(
+            F.map_filter(m.try_cast("map<string,variant>"), lambda name, _: ~name.isin(*MATCH_FIELDS)),
+            lambda _, value: F.to_json(value),
+        ).alias("other_fields"),
     ]
 
 

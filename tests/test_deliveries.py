@@ -222,3 +222,12 @@ def test_documents_are_read_whole_or_not_at_all(spark):
     report = deliveries.validate_season_files(files.selectExpr("file_path", "timestamp_seconds(t) landed_at", "body"))
     got = {r.file_path: r.matches for r in report.collect()}
     assert got == {"plain": 1, "trailing text": None, "two objects": None, "array": None, "truncated": None, "repeated label": 2, "empty": None}
+
+
+def test_fields_without_a_column_survive_ingestion_and_merge(spark, small_dir):
+    body = '{"1": [{"clubs": {"home": "A", "away": "B"}, "attendance": 41000, "referee": {"name": "C"}}, {"date": "1/2/2024"}]}'
+    files = spark.createDataFrame([("/in/liga-2024.json", body)], "file_path string, body string")
+    files = files.withColumn("landed_at", F.current_timestamp())
+    merged = deliveries.merge_deliveries(bronze_matches_table(spark, small_dir), files).where("_source_file = 'liga-2024.json'")
+    found = sorted((r.other_fields for r in merged.collect()), key=len)
+    assert found == [{}, {"attendance": "41000", "referee": '{"name":"C"}'}]

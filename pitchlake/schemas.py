@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     LongType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -46,6 +45,8 @@ STAT = StructType(
     ]
 )
 
+OTHER_FIELD = StructType([StructField("name", StringType()), StructField("value", StringType())])
+
 # One stored Bronze row per match line as ingested.
 BRONZE = StructType(
     [
@@ -64,8 +65,8 @@ BRONZE = StructType(
         StructField("stats", ArrayType(STAT)),
         StructField("_source_file", StringType()),
         StructField("_ingestion_date", TimestampType()),
-        # Fields of the match that have no column here: name -> JSON text.
-        StructField("other_fields", MapType(StringType(), StringType())),
+        # Fields of the match that have no column here, by name, with their JSON text.
+        StructField("other_fields", ArrayType(OTHER_FIELD)),
     ]
 )
 

@@ -1,16 +1,17 @@
 """Season documents: whole JSON files of ``round label -> [match, ...]`` into Bronze rows.
 
-Parsing runs in the executors. A document is read once into the JSON text of its
-entries, and each match becomes a VARIANT of its own, so documents of any size
-can be read. A field of the wrong shape becomes NULL instead of failing the job. The shape
-repair mirrors what the feed needs:
+Parsing runs in the executors. A document is read once, each top-level entry into a
+VARIANT of its own, so a document can be larger than a VARIANT may be. Only valid JSON
+counts (no single quotes, no bare ``NaN``); where an object repeats a name, the last
+value counts. A field of the wrong shape becomes NULL instead of failing the job. The
+shape repair mirrors what the feed needs:
 
 * ``clubs``, ``goals``, ``coach``, ``formation`` that are not objects become
   ``{home: "", away: ""}``; objects are kept, so a missing key stays NULL;
 * ``cards`` that is not an object gets two NULL sides, and a side of the
   wrong shape is NULL;
 * ``goalsPlayer.home``/``away`` and ``stats`` that are not arrays become ``[]``;
-* fields without a column of their own are kept as JSON text in ``other_fields``.
+* fields without a column of their own are kept in ``other_fields``: name and JSON text, by name.
 
 One document is one row, so a single document is read by one task; very large
 inputs should be delivered as JSON Lines (see :mod:`pitchlake.sources.jsonl`).
@@ -30,6 +31,10 @@ SEASON_PATTERN = r"(?<![0-9])([0-9]{4})(?![0-9])"
 # Round number: the first digit run of the round label ("7", "7a Rodada", "Rodada 7").
 ROUND_PATTERN = r"([0-9]+)"
 
+# Single quotes and bare NaN or Infinity are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 _PAIR = "struct<away:string,home:string>"
 # Fields of a match object that have a Bronze column.
 MATCH_FIELDS = (
@@ -76,9 +81,9 @@ def _list_or_empty(v: Column, path: str, type_: str) -> Column:
 
 
 def season_document(body: Column) -> Column:
-    """Label -> JSON text of each top-level entry; NULL unless the body is exactly one JSON
-    object. Of entries with equal labels the last counts."""
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>")
+    """Label -> value of each top-level entry; NULL unless the body is exactly one JSON
+    object. Of entries with equal labels the last counts. Use :func:`with_document`."""
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,variant>>", STRICT_JSON)
 
     def last_of_each_label(doc: Column) -> Column:
         labels = F.reverse(F.map_keys(doc))
@@ -90,9 +95,23 @@ def season_document(body: Column) -> Column:
     return F.get(F.transform(single, lambda d: last_of_each_label(F.get(d, F.lit(0)))), F.lit(0))
 
 
-def match_texts(entry: Column) -> Column:
-    """The JSON text of each element of an array-valued entry; NULL for other entries."""
-    return F.from_json(entry, "array<string>")
+def with_document(docs: DataFrame, *keep: str | Column, body: str = "body") -> DataFrame:
+    """The kept columns and the parsed body as ``doc``.
+
+    Spark refuses VARIANTs with repeated names by default. The feed has them, so this
+    lets the session keep the last value, unless the session has a setting of its own."""
+    if docs.sparkSession.conf.get(REPEATED_NAMES, None) is None:
+        docs.sparkSession.conf.set(REPEATED_NAMES, True)
+    return docs.select(*keep, season_document(F.col(body)).alias("doc"))
+
+
+def elements(value: Column) -> Column:
+    """The elements of an array value; NULL for other kinds."""
+    return value.try_cast("array<variant>")
+
+
+def is_object(value: Column) -> Column:
+    return value.try_cast("map<string,variant>").isNotNull()
 
 
 def document_entries(docs: DataFrame, body: str = "body") -> DataFrame:
@@ -101,12 +120,12 @@ def document_entries(docs: DataFrame, body: str = "body") -> DataFrame:
     Malformed documents and documents that are not JSON objects give no rows.
     """
     keep = [c for c in docs.columns if c != body]
-    return docs.select(*keep, F.explode(season_document(F.col(body))).alias("label", "value"))
+    return with_document(docs, *keep, body=body).select(*keep, F.explode("doc").alias("label", "value"))
 
 
 def round_labels(docs: DataFrame, body: str = "body", source_file: str = "_source_file") -> DataFrame:
     """Season and round of every round entry (an array-valued top-level entry) of each document."""
-    entries = document_entries(docs, body).where(match_texts(F.col("value")).isNotNull())
+    entries = document_entries(docs, body).where(elements(F.col("value")).isNotNull())
     keep = [c for c in docs.columns if c != body]
     return entries.select(
         *keep,
@@ -139,9 +158,11 @@ def conform_match(m: Column) -> list[Column]:
         _get(m, "$.note", "string").alias("note"),
         _get(m, "$.stadium", "string").alias("stadium"),
         _list_or_empty(m, "$.stats", _ddl("stats")).alias("stats"),
-        F.transform_values(
-            F.map_filter(m.try_cast("map<string,variant>"), lambda name, _: ~name.isin(*MATCH_FIELDS)),
-            lambda _, value: F.to_json(value),
+        F.array_sort(
+            F.transform(
+                F.filter(F.map_entries(m.try_cast("map<string,variant>")), lambda e: ~e["key"].isin(*MATCH_FIELDS)),
+                lambda e: F.struct(e["key"].alias("name"), F.to_json(e["value"]).alias("value")),
+            )
         ).alias("other_fields"),
     ]
 
@@ -156,16 +177,8 @@ def matches_from_documents(
     skipped, and so are array elements that are not objects.
     """
     entries = document_entries(docs.select(body, source_file, ingested), body)
-    rounds = entries.select(
-        source_file,
-        ingested,
-        "label",
-        match_texts(F.col("value")).alias("matches"),
-    ).where(F.col("matches").isNotNull())
-    matches = rounds.select(source_file, ingested, "label", F.explode("matches").alias("text")).select(
-        source_file, ingested, "label", F.try_parse_json("text").alias("m")
-    ).where(
-        F.col("m").try_cast("map<string,variant>").isNotNull()
+    matches = entries.select(source_file, ingested, "label", F.explode(elements(F.col("value"))).alias("m")).where(
+        is_object(F.col("m"))
     )
     out = matches.select(
         season_of(F.col(source_file)).alias("season"),

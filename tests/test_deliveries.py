@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.sources import deliveries
 from pitchlake.sources.season_documents import matches_from_documents
-from pitchlake.sources.tables import bronze_matches_table, season_files_table
+from pitchlake.sources.tables import bronze_matches_table, read_table, season_files_table
 
 
 def _python_rows(tables_dir):
@@ -201,7 +201,7 @@ def test_validate_job_quarantines_malformed(spark, odd_dir):
     malformed = report.where(F.col("status") == "MALFORMED").count()
     folders = sorted(glob.glob(os.path.join(checkpoint_root(spark), "pitchlake", "validate-*", "quarantine")),
                      key=os.path.getmtime)
-    quarantined = spark.read.parquet(folders[-1])
+    quarantined = read_table(spark, folders[-1])
     assert quarantined.count() == malformed
     assert set(quarantined.columns) >= {"file_path", "landed_at"}
 
@@ -229,5 +229,26 @@ def test_fields_without_a_column_survive_ingestion_and_merge(spark, small_dir):
     files = spark.createDataFrame([("/in/liga-2024.json", body)], "file_path string, body string")
     files = files.withColumn("landed_at", F.current_timestamp())
     merged = deliveries.merge_deliveries(bronze_matches_table(spark, small_dir), files).where("_source_file = 'liga-2024.json'")
-    found = sorted((r.other_fields for r in merged.collect()), key=len)
-    assert found == [{}, {"attendance": "41000", "referee": '{"name":"C"}'}]
+    found = sorted(([tuple(f) for f in r.other_fields] for r in merged.collect()), key=len)
+    assert found == [[], [("attendance", "41000"), ("referee", '{"name":"C"}')]]
+
+
+def test_a_match_that_repeats_a_name_is_kept_with_its_last_value(spark):
+    # Made-up match that names a club and its stadium twice, beside text and a number that are no matches.
+    body = '{"1": [{"stadium": "A", "clubs": {"home": "X", "home": "Y"}, "stadium": "B"}, "{}", 3, {}]}'
+    files = spark.createDataFrame([("/in/liga-2024.json", body)], "file_path string, body string").withColumn(
+        "landed_at", F.current_timestamp()
+    )
+    report = deliveries.validate_season_files(files).first()
+    assert (report.status, report.matches) == ("OK", 2)
+    rows = deliveries.delivered_rows(deliveries.current_deliveries(files)).collect()
+    assert sorted((r.stadium or "", r.clubs.home) for r in rows) == [("", ""), ("B", "Y")]
+
+
+@pytest.mark.parametrize("body", ["{'1': []}", '{"1": [{"a": NaN}]}', '{"1": [{"a": Infinity}]}'])
+def test_text_that_only_resembles_json_is_malformed(spark, body):
+    files = spark.createDataFrame([("/in/liga-2024.json", body)], "file_path string, body string").withColumn(
+        "landed_at", F.current_timestamp()
+    )
+    assert deliveries.validate_season_files(files).first().status == "MALFORMED"
+    assert deliveries.current_deliveries(files).count() == 0

@@ -6,12 +6,14 @@ of such a pair can differ and one more segment than that must agree. Each set is
 indexed by the content of its segments, once for its own size band and once for the
 next, as similar sets are at most one band apart.
 
-Allocation spends the guarantee where it costs least. Some segments are indexed with
-their one-deletion neighbourhoods: they agree even when they differ by one shingle, so
-each saves a segment and leaves more shingles in the others. In return for spare
-segments, every set leaves out those of its exact segments that hold fewest shingles,
-which unrelated texts often share. Both sides rank equal segments alike, so one that
-both of them index still agrees.
+Allocation spends the guarantee where it costs least, for each size band. Some segments
+may be indexed with their one-deletion neighbourhoods: they agree even when they differ by
+one shingle, so each saves a segment and leaves more shingles in the others. In return for
+spare segments, every set leaves out those of its exact segments that hold fewest shingles.
+Both sides rank equal segments alike, so one that both of them index still agrees. The cost
+counts index entries and, far more, segments that say next to nothing: unrelated texts
+agree in a segment that is empty, or that a deletion empties. So large sets get spare
+segments, and one-deletion neighbourhoods go to small sets, whose few segments are large.
 
 Sets that agree in a segment form candidate clusters, found from one edge for each
 set and segment, never from all pairs. Inside a cluster, prefix filtering and exact
@@ -41,8 +43,8 @@ from pitchlake.llm.shingles import BASE, mix, shingle_hashes
 from pitchlake.llm.tables import stored
 
 SHINGLES_AT_ONCE = 4_000_000
-#: Cost of one segment that is likely to be empty, in index entries.
-WEAK_SEGMENT_COST = 2000
+#: Cost of indexing an empty segment, in index entries.
+EMPTY_SEGMENT_COST = 50_000
 
 
 class Partition:
@@ -51,6 +53,7 @@ class Partition:
     def __init__(self, percent: int):
         self.percent = percent
         self.bands = [1]
+        self.allocations: dict[int, tuple[int, int, int]] = {}
 
     def band(self, size: int) -> int:
         while self.bands[-1] <= size:
@@ -60,19 +63,28 @@ class Partition:
     def allocation(self, band: int) -> tuple[int, int, int]:
         """Segments, how many of them (the first) take one-deletion neighbourhoods, and how many
         exact ones a set leaves out."""
-        largest = self.bands[band + 1] - 1
-        differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        if differ == 0:
-            return 1, 0, 0
-        spare = -(-differ // 10)
-
-        def cost(loose: int) -> float:
-            segments = differ + 1 + spare - loose
-            each = largest / segments
-            return segments - loose - spare + loose * (1 + each) + WEAK_SEGMENT_COST * (segments - loose) * math.exp(-each)
-
-        loose = min(range(min(3, differ // 2 + 1)), key=cost)
-        return differ + 1 + spare - loose, loose, spare
+        if band not in self.allocations:
+            least, largest = self.bands[band], self.bands[band + 1] - 1
+            differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
+            choices = [
+                (differ + 1 + spare - loose, loose, spare)
+                for spare in sorted({-(-differ * i // 12) for i in range(13)})
+                for loose in range(min(3, (differ + 1) // 2) + 1)
+            ]
+            self.allocations[band] = min(choices, key=lambda choice: self.cost(least, *choice))
+        return self.allocations[band]
+
+    @staticmethod
+    def cost(size: int, segments: int, loose: int, spare: int) -> float:
+        """Expected cost of a set's index entries, with shingles falling into segments at random."""
+        each = size / segments
+        empty = math.exp(-each)
+        exact = segments - loose
+        mean, spread = exact * empty, math.sqrt(exact * empty * (1 - empty)) + 1e-9
+        over = (spare - mean) / spread
+        # Empty exact segments beyond those that the set leaves out, by the normal distribution.
+        left = spread * (math.exp(-over * over / 2) / math.sqrt(2 * math.pi) - over * math.erfc(over / math.sqrt(2)) / 2)
+        return exact - spare + loose * (1 + each) + EMPTY_SEGMENT_COST * (loose * (1 + each) * empty + left)
 
     def signatures(self, shingles: np.ndarray) -> np.ndarray:
         """The index entries of a sorted set."""
@@ -89,11 +101,12 @@ class Partition:
             count = np.diff(edge).astype(np.uint64)
             total = sums[edge[1:]] - sums[edge[:-1]]
             name = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
-            exact = loose + np.argsort(count[loose:], kind="stable")[min(spare, segments - loose - 1) :] if spare else np.arange(loose, segments)
-            out += [mix(total[:loose] + count[:loose] * name[:loose]), mix(total[exact] + count[exact] * name[exact] + name[exact])]
+            exact = loose + np.argsort(count[loose:], kind="stable")[spare:]
+            total += (count + np.uint64(1)) * name
+            out += [mix(total[:loose]), mix(total[exact] + name[exact])]
             for i in range(loose):
                 one = slice(i, i + 1)
-                out.append(mix(total[one] - values[edge[i] : edge[i + 1]] + (count[one] - np.uint64(1)) * name[one]))
+                out.append(mix(total[one] - values[edge[i] : edge[i + 1]] - name[one]))
         return np.concatenate(out)
 
 

@@ -14,9 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators import approx, cleaning, gold, privacy, quality, reports, runlog, silver
+from pitchlake.operators import approx, careers, cleaning, gold, privacy, quality, reports, runlog, silver
 from pitchlake.session import fresh_store_root
 from pitchlake.sources import deliveries
+from pitchlake.sources.history import feed_field_profile, match_version_history
 from pitchlake.sources.tables import bronze_matches_table, run_log_text_table, season_files_table, stored_run_log
 
 
@@ -354,6 +355,29 @@ def bronze_merge_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFra
     return deliveries.merge_deliveries(_bronze(spark, tables_dir), season_files_table(spark, tables_dir))
 
 
+def match_version_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each match over all deliveries, with its time of validity."""
+    return match_version_history(season_files_table(spark, tables_dir))
+
+
+def feed_field_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and kind of value in delivered matches, and when it was seen."""
+    return feed_field_profile(season_files_table(spark, tables_dir))
+
+
+# Careers --------------------------------------------------------------------
+
+
+def player_club_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player's spells at each club."""
+    return careers.player_club_history(_bronze(spark, tables_dir))
+
+
+def coach_playing_style_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean match statistics of each coach's sides in each formation beside the season's usual values."""
+    return careers.coach_playing_style(_bronze(spark, tables_dir))
+
+
 # Refresh, health, publishing ------------------------------------------------
 
 
@@ -386,6 +410,18 @@ def refresh_layers_job(spark: SparkSession, tables_dir: str, salt: str | None =
     return _refresh(spark, tables_dir, "refresh", salt)[2]
 
 
+def resume_refresh_job(
+    spark: SparkSession, tables_dir: str, store_root: str, execution_id: str, salt: str | None = None
+) -> DataFrame | None:
+    """Continues a stopped refresh of the store at ``store_root`` under its own id, from the first
+    stage that its run log shows no success for; None if nothing is left to do."""
+    from pitchlake.plans.refresh import LayerStore, resume_refresh
+    from pitchlake.plans.runs import RunLog
+
+    store, log = LayerStore(spark, store_root), RunLog(spark, os.path.join(store_root, "_run_log"), execution_id)
+    return resume_refresh(spark, _bronze(spark, tables_dir), season_files_table(spark, tables_dir), store, log, salt, tables_dir)
+
+
 def table_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readability and row counts of the sixteen tables after a refresh."""
     from pitchlake.plans.health import table_health
@@ -426,8 +462,10 @@ def gold_incremental_refresh_job(spark: SparkSession, tables_dir: str) -> DataFr
     from pitchlake.plans.refresh import incremental_standings
 
     store, log = _store(spark, "incremental")
-    bronze = _bronze(spark, tables_dir)
-    store.write(gold.standings(silver.match_sides(silver.fact_match(bronze, stamp=False), carry=())), "gold", "standings")
+    store.write(_bronze(spark, tables_dir), "bronze", "matches")
+    bronze = store.read("bronze", "matches")
+    table = gold.standings(silver.match_sides(silver.fact_match(bronze, stamp=False), carry=()))
+    store.write(silver.stamp_lineage(table, "gold_standings"), "gold", "standings")
     return incremental_standings(spark, store, bronze, season_files_table(spark, tables_dir), log)
 
 

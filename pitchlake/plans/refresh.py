@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from pitchlake import schemas
 from pitchlake.operators import gold, privacy, silver
-from pitchlake.plans.runs import RunLog, write_counted
+from pitchlake.operators.runlog import resume_failed_runs
+from pitchlake.plans.runs import RunLog, counted, write_counted
 from pitchlake.sources import deliveries
-from pitchlake.sources.tables import DEFAULT_FORMAT, layer_path, read_table
+from pitchlake.sources.tables import DEFAULT_FORMAT, layer_path, read_table, replace_partitions, table_exists
 
 BRONZE_TABLES = ("matches",)
 SILVER_TABLES = ("fact_match", "fact_goal", "fact_card", "fact_stat", "dim_club", "dim_stadium", "dim_player")
@@ -39,11 +40,11 @@ WRITE_CONCURRENCY = 4
 LAYERS = (("bronze", BRONZE_TABLES), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES), ("security", SECURITY_TABLES))
 
 
-# Stored Bronze is partitioned by season, so jobs that rebuild some seasons
-# (incremental refresh) read only those seasons' folders.
-PARTITIONS = {("bronze", "matches"): ["season"]}
+# These tables are partitioned by season, so an incremental refresh reads and writes
+# only the folders of the seasons that changed.
+PARTITIONS = {("bronze", "matches"): ["season"], ("gold", "standings"): ["season"]}
 # Declared schemas of stored tables whose partition column types must not be inferred.
-DECLARED = {("bronze", "matches"): schemas.BRONZE}
+DECLARED = {("bronze", "matches"): schemas.BRONZE, ("gold", "standings"): schemas.STANDINGS}
 
 
 class LayerStore:
@@ -64,6 +65,14 @@ class LayerStore:
         kw.setdefault("partition_by", PARTITIONS.get((layer, table)))
         return write_counted(df, self.path(layer, table), self.fmt, **kw)
 
+    def exists(self, layer: str, table: str) -> bool:
+        return table_exists(self.spark, self.path(layer, table))
+
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, values: list) -> int:
+        """Replace the rows of some values of the partition column; returns the rows written."""
+        [column] = PARTITIONS[layer, table]
+        return counted(df, lambda rows: replace_partitions(rows, self.path(layer, table), column, values, self.fmt))
+
     def write_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, int]:
         """Write independent tables of one layer as concurrent Spark jobs.
 
@@ -177,6 +186,30 @@ def refresh_layers(
     return spark.createDataFrame(written, "layer string, table string, rows bigint")
 
 
+def resume_refresh(
+    spark: SparkSession,
+    bronze: DataFrame,
+    season_files: DataFrame,
+    store: LayerStore,
+    log: RunLog,
+    salt: str | None = None,
+    source_path: str | None = None,
+) -> DataFrame | None:
+    """Continue the run of ``log.execution_id`` from its first stage without success, as its run log tells.
+
+    The run goes on under its own id and uses the tables of finished stages as they are.
+    Returns what :func:`refresh_layers` does, or None if no stage is left to do."""
+    logged = log.read().where(F.col("execution_id") == log.execution_id)
+    unfinished = resume_failed_runs(logged).first()
+    if unfinished is None and not logged.isEmpty():
+        return None
+    # A run that stopped before it logged anything begins anew.
+    stage = unfinished.resume_stage if unfinished else "bronze"
+    if stage == "security" and not salt:
+        return None
+    return refresh_layers(spark, bronze, season_files, store, log, salt, source_path, start_stage=stage)
+
+
 def incremental_standings(
     spark: SparkSession,
     store: LayerStore,
@@ -185,27 +218,23 @@ def incremental_standings(
     log: RunLog,
 ) -> DataFrame:
     """Apply current deliveries to Bronze and recompute Gold standings only for
-    the seasons whose Bronze rows changed; other seasons' rows are kept.
+    the seasons whose Bronze rows changed; other seasons' files are kept.
 
-    The merged Bronze is written first, then the standings of touched seasons
-    are rebuilt from it. With Delta, only the touched seasons' rows are
-    replaced (``replaceWhere``); with Parquet a new version of the small
-    standings table is written from its old rows plus the rebuilt ones. Seasons
-    that lost all rows disappear. The touched seasons are logged in the run log.
+    ``bronze`` is what the store's Bronze holds; a store without Bronze gets all of it.
+    Seasons that lost all rows disappear. The touched seasons are logged in the run log.
     """
     touched_df = deliveries.touched_seasons(bronze, season_files)
     # One value per season: a list bounded by the number of seasons, not rows.
     touched = sorted(r.season for r in touched_df.collect())
     note = "touched seasons: " + ",".join(str(s) for s in touched)
     with log.stage("gold", "incremental_standings", store.path("bronze", "matches"), store.path("gold", "standings"), note) as result:
-        result.add("matches", store.write(deliveries.merge_deliveries(bronze, season_files), "bronze", "matches"))
-        merged = store.read("bronze", "matches").where(F.col("season").isin(touched))
-        rebuilt = gold.standings(silver.match_sides(silver.fact_match(merged, stamp=False), carry=()))
-        if store.fmt == "delta":
-            cond = "season IN ({})".format(",".join(str(s) for s in touched)) if touched else "false"
-            obs_rows = write_counted(rebuilt, store.path("gold", "standings"), "delta", replaceWhere=cond)
+        if store.exists("bronze", "matches"):
+            merged = deliveries.merge_deliveries(bronze.where(F.col("season").isin(touched)), season_files)
+            result.add("matches", store.replace_partitions(merged, "bronze", "matches", touched))
         else:
-            kept = store.read("gold", "standings").where(~F.col("season").isin(touched))
-            obs_rows = store.write(kept.unionByName(rebuilt), "gold", "standings")
-        result.add("standings", obs_rows)
-    return store.read("gold", "standings")
+            result.add("matches", store.write(deliveries.merge_deliveries(bronze, season_files), "bronze", "matches"))
+        changed = store.read("bronze", "matches").where(F.col("season").isin(touched))
+        rebuilt = gold.standings(silver.match_sides(silver.fact_match(changed, stamp=False), carry=()))
+        rebuilt = silver.stamp_lineage(rebuilt, "gold_standings")
+        result.add("standings", store.replace_partitions(rebuilt, "gold", "standings", touched))
+    return store.read("gold", "standings").select(*[c for c in schemas.STANDINGS.fieldNames() if not c.startswith("_")])

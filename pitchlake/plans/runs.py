@@ -32,14 +32,18 @@ def _now() -> str:
     return _dt.datetime.now().isoformat()
 
 
-def write_counted(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by=None, **options) -> int:
-    """Replace the table at ``path`` with ``df`` and return the rows written,
-    counted during the write."""
+def counted(df: DataFrame, write) -> int:
+    """Call ``write`` with the rows and return how many it wrote, counted during the write."""
     obs = Observation()
-    replace_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt, partition_by, **options)
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
     return int(obs.get["rows"])
 
 
+def write_counted(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by=None, **options) -> int:
+    """Replace the table at ``path`` with ``df`` and return the rows written."""
+    return counted(df, lambda rows: replace_table(rows, path, fmt, partition_by, **options))
+
+
 def error_text(exc: BaseException, secrets=()) -> str:
     """``Type: message`` cut to the message limit, with every secret replaced by ``***``."""
     text = f"{type(exc).__name__}: {exc}"

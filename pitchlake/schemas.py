@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -70,6 +72,22 @@ BRONZE = StructType(
     ]
 )
 
+# League tables as stored, with their lineage.
+STANDINGS = StructType(
+    [
+        StructField("season", LongType()),
+        StructField("rank", IntegerType()),
+        StructField("club", StringType()),
+        *[
+            StructField(name, LongType())
+            for name in ("points", "games", "wins", "draws", "losses", "goals_for", "goals_against", "goal_diff")
+        ],
+        StructField("points_pct", DoubleType()),
+        StructField("_stage", StringType()),
+        StructField("_processed_date", TimestampType()),
+    ]
+)
+
 # Raw season documents as landed: one row per delivery.
 SEASON_FILES = StructType(
     [

@@ -6,10 +6,14 @@ older ones, and readers take the newest version whose write has finished. A fail
 write therefore leaves the last good table in place, and a plan may read a table that
 it replaces. Older versions stay until the owner of the store removes them. With
 ``fmt="delta"``, where Delta Lake is installed, its own log does the same.
+
+A partitioned table can also have some partitions replaced. The new version then holds only
+the new files and a list of all partition folders it is made of, most of them in older versions.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import time
 import uuid
@@ -72,26 +76,74 @@ def layer_path(root: str, layer: str, table: str) -> str:
     return os.path.join(root, layer, table)
 
 
+PARTS = "_parts"
+DONE = "_SUCCESS"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path class and the file system that holds ``path``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    return hadoop.Path, hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _new_version() -> str:
+    return f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder with the newest complete version of the Parquet table at ``path``.
 
     A table without versions is read from ``path`` itself. If no version was ever
     completed, the returned folder does not exist, as for a table never written.
     """
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    fs = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    found = fs.globStatus(hadoop.Path(path, "version-*")) or []
+    Path, fs = _file_system(spark, path)
+    found = fs.globStatus(Path(path, "version=*")) or []
     versions = sorted((status.getPath().toString() for status in found), reverse=True)
-    complete = (v for v in versions if fs.exists(hadoop.Path(v, "_SUCCESS")))
-    return next(complete, os.path.join(path, "version-none") if versions else path)
+    complete = (v for v in versions if fs.exists(Path(v, DONE)))
+    return next(complete, os.path.join(path, "version=none") if versions else path)
+
+
+def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The current version's partitions (``column=value``) and their folders, relative to the table."""
+    version = current_version(spark, path)
+    Path, fs = _file_system(spark, path)
+    listed = Path(version, PARTS)
+    if fs.exists(listed):
+        stream = fs.open(listed)
+        try:
+            return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+    return _own_partitions(spark, version)
+
+
+def _own_partitions(spark: SparkSession, version: str) -> dict[str, str]:
+    Path, fs = _file_system(spark, version)
+    names = [status.getPath().getName() for status in fs.listStatus(Path(version)) if status.isDirectory()]
+    return {name: f"{os.path.basename(version)}/{name}" for name in names if "=" in name}
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    Path, fs = _file_system(spark, path)
+    return fs.exists(Path(current_version(spark, path)))
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema: StructType | None = None) -> DataFrame:
-    """The current rows of the table at ``path``."""
+    """The current rows of the table at ``path``. A table that has had partitions replaced needs its ``schema``."""
     if fmt != "parquet":
         return spark.read.format(fmt).load(path)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(current_version(spark, path))
+    version = current_version(spark, path)
+    Path, fs = _file_system(spark, path)
+    if not fs.exists(Path(version, PARTS)):
+        return reader.parquet(version)
+    if schema is None:
+        raise ValueError(f"the table at {path} is made of partitions of several versions: pass its schema")
+    folders = partition_folders(spark, path).values()
+    if not folders:
+        return spark.createDataFrame([], schema)
+    # One scan over all folders; below the table's own folder their names also hold the version.
+    return reader.option("basePath", path).parquet(*[os.path.join(path, f) for f in folders]).select(*schema.fieldNames())
 
 
 def replace_table(
@@ -109,8 +161,30 @@ def replace_table(
     if fmt != "parquet":
         writer.mode("overwrite").option("overwriteSchema", "replaceWhere" not in options).save(path)
         return
-    version = f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(os.path.join(path, version))
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(os.path.join(path, _new_version()))
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: list, fmt: str = DEFAULT_FORMAT) -> None:
+    """Replace the rows whose ``column``, which the table is partitioned by, is one of ``values`` by ``df``.
+
+    ``df`` must hold no other values. Values that it lacks vanish. Files of other partitions are
+    neither read nor written; until the write has finished, readers see the old rows."""
+    if fmt != "parquet":
+        listed = ", ".join(str(int(v)) for v in values)
+        replace_table(df, path, fmt, replaceWhere=f"{column} IN ({listed})" if values else "false")
+        return
+    spark = df.sparkSession
+    replaced = {f"{column}={value}" for value in values}
+    kept = {name: folder for name, folder in partition_folders(spark, path).items() if name not in replaced}
+    version = os.path.join(path, _new_version())
+    writer = df.hint("rebalance", column).write.partitionBy(column)
+    # The version counts as complete once its list of partitions is written too.
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(version)
+    Path, fs = _file_system(spark, path)
+    for name, text in ((PARTS, json.dumps(kept | _own_partitions(spark, version))), (DONE, "")):
+        stream = fs.create(Path(version, name))
+        stream.write(bytearray(text.encode()))
+        stream.close()
 
 
 def scan_layer_table(spark: SparkSession, root: str, layer: str, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:

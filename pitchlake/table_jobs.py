@@ -14,6 +14,7 @@ from pitchlake import jobs
 from pitchlake.operators.silver import stamp_lineage
 from pitchlake.plans.refresh import LayerStore
 from pitchlake.session import fresh_store_root
+from pitchlake.sources.csv_extracts import matches_from_extracts
 
 
 def replaced(rows: DataFrame, layer: str, table: str, store_root: str | None = None) -> DataFrame:
@@ -25,6 +26,11 @@ def replaced(rows: DataFrame, layer: str, table: str, store_root: str | None = N
     return store.read(layer, table).select(*rows.columns)
 
 
+def store_csv_extracts(spark: SparkSession, extracts_dir: str, store_root: str | None = None) -> DataFrame:
+    """Stores the matches of a folder of flat CSV files as nested rows."""
+    return replaced(matches_from_extracts(spark, extracts_dir), "bronze", "csv_matches", store_root)
+
+
 def store_fact_match(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Stores one typed row per match."""
     return replaced(jobs.fact_match_job(spark, tables_dir), "silver", "fact_match", store_root)

@@ -156,6 +156,32 @@ def test_resume_reruns_only_unfinished_stages(spark, scratch, mid_dir, monkeypat
     assert resume_failed_runs(read_run_log(spark, log.log_path)).count() == 0
 
 
+def test_one_job_resumes_a_stopped_run(spark, scratch, small_dir, monkeypatch):
+    from pitchlake import jobs
+    from pitchlake.plans import refresh as refresh_module
+
+    store, log = LayerStore(spark, scratch), RunLog(spark, os.path.join(scratch, "_run_log"), "run-2")
+    bronze, files = bronze_matches_table(spark, small_dir), season_files_table(spark, small_dir)
+
+    def failing_gold(_store):
+        # Made-up failure of the Gold stage for the test.
+        raise RuntimeError("gold tables could not be built")
+
+    monkeypatch.setattr(refresh_module, "build_gold", failing_gold)
+    with pytest.raises(RuntimeError):
+        refresh_layers(spark, bronze, files, store, log)
+    monkeypatch.undo()
+    finished = store.read("silver", "fact_match").inputFiles()
+    resumed = jobs.resume_refresh_job(spark, small_dir, scratch, "run-2")
+    assert {r.layer for r in resumed.collect()} == {"gold"}
+    assert store.read("silver", "fact_match").inputFiles() == finished
+    records = read_run_log(spark, log.log_path).collect()
+    assert {r.execution_id for r in records} == {"run-2"} and len(records) == 4
+    assert jobs.resume_refresh_job(spark, small_dir, scratch, "run-2") is None
+    assert {r.layer for r in jobs.resume_refresh_job(spark, small_dir, scratch, "run-2", "made-up salt").collect()} == {"security"}
+    assert jobs.resume_refresh_job(spark, small_dir, scratch, "run-2", "made-up salt") is None
+
+
 def test_salt_never_reaches_the_log(spark, scratch):
     log = RunLog(spark, os.path.join(scratch, "log"))
     salt = "made-up-salt-for-the-test"

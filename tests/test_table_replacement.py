@@ -6,8 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake import table_jobs
+from pitchlake.operators import gold, silver
 from pitchlake.plans.refresh import LayerStore
-from pitchlake.sources.tables import bronze_matches_table, overwrite_layer_table, read_table, replace_table, scan_layer_table
+from pitchlake.sources.tables import (
+    bronze_matches_table,
+    overwrite_layer_table,
+    read_table,
+    replace_partitions,
+    replace_table,
+    scan_layer_table,
+)
 
 
 def _failing(spark):
@@ -48,6 +56,50 @@ def test_files_follow_seasons_not_tasks(spark, scratch, small_dir):
     assert len(stored.inputFiles()) <= 2 * bronze.select("season").distinct().count()
 
 
+def _files(df, *values):
+    return {f for f in df.inputFiles() if any(f"/p={v}/" in f for v in values)}
+
+
+def test_replaced_partitions_leave_the_other_files(spark, scratch):
+    path, schema = os.path.join(scratch, "t"), spark.range(0).selectExpr("id", "id as p").schema
+    replace_table(spark.range(12).selectExpr("id", "id % 4 as p"), path, partition_by=["p"])
+    before = read_table(spark, path, schema=schema)
+    replace_partitions(spark.range(20, 23).selectExpr("id", "1L as p"), path, "p", [1, 2])
+    after = read_table(spark, path, schema=schema)
+    assert sorted(map(tuple, after.collect())) == [(0, 0), (3, 3), (4, 0), (7, 3), (8, 0), (11, 3), (20, 1), (21, 1), (22, 1)]
+    assert _files(after, 0, 3) == _files(before, 0, 3) and not _files(after, 1, 2) & _files(before, 1, 2)
+    assert before.count() == 12
+    failing = _failing(spark).selectExpr("id", "0L as p")
+    with pytest.raises(Exception, match="broken row"):
+        replace_partitions(failing, path, "p", [0])
+    assert read_table(spark, path, schema=schema).count() == 9
+    # Partitions of a third version, then none at all.
+    replace_partitions(spark.range(1).selectExpr("id", "5L as p"), path, "p", [5])
+    assert read_table(spark, path, schema=schema).where("p = 5 or p = 0").count() == 4
+    replace_partitions(spark.range(0).selectExpr("id", "5L as p"), path, "p", [0, 1, 3, 5])
+    assert read_table(spark, path, schema=schema).count() == 0
+
+
+def test_incremental_refresh_writes_only_touched_seasons(spark, scratch, small_dir):
+    from pitchlake.plans.refresh import incremental_standings
+    from pitchlake.plans.runs import RunLog
+
+    store, log = LayerStore(spark, scratch), RunLog(spark, os.path.join(scratch, "log"))
+    matches = bronze_matches_table(spark, small_dir)
+    store.write(matches, "bronze", "matches")
+    store.write(gold.standings(silver.match_sides(silver.fact_match(matches, stamp=False))), "gold", "standings")
+    body = '{"1": [{"clubs": {"home": "A", "away": "B"}, "goals": {"home": "1", "away": "0"}}]}'
+    files = spark.createDataFrame([("in/new-2024.json", body)], "file_path string, body string").withColumn("landed_at", F.current_timestamp())
+    old = {t: store.read(*t).inputFiles() for t in (("bronze", "matches"), ("gold", "standings"))}
+    table = incremental_standings(spark, store, store.read("bronze", "matches"), files, log)
+    assert table.where("season = 2024 and club = 'A'").first().points == 3
+    assert store.read("bronze", "matches").count() == matches.count() + 1
+    for t, names in old.items():
+        new = store.read(*t).inputFiles()
+        assert {f for f in new if "season=2024/" not in f} == {f for f in names if "season=2024/" not in f}
+        assert not {f for f in new if "season=2024/" in f} & set(names)
+
+
 PLAIN = [
     ("silver", "fact_match"), ("silver", "fact_goal"), ("silver", "fact_card"), ("silver", "fact_stat"),
     ("silver", "dim_club"), ("silver", "dim_stadium"), ("silver", "dim_player"), ("gold", "standings"),

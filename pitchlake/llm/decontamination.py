@@ -6,10 +6,11 @@ of the benchmark can't be similar to an item and are passed over. A multi-index
 eight blocks of the fingerprint returns every item within ``RADIUS`` bits: such a pair
 differs by at most ``RADIUS // 8`` bits in one block, and the index holds each block
 value's whole neighbourhood. The weighted Jaccard similarity of the shingles (with
-their counts) then decides exactly.
+their counts) then decides exactly. Of windows just at the least similarity about one in
+fifty lies beyond the radius; unchanged passages have distance 0.
 
-Shingles are five words, with A-Z in lower case; items and documents of fewer words
-count as one shingle of all their words. NULL and empty texts match nothing. Items
+Shingles are five words, with A-Z in lower case. Items of fewer words are one shingle of
+all their words, and are found wherever these words stand in a row. NULL and empty texts match nothing. Items
 with equal texts are reported each; a repeated document is reported once a row.
 """
 
@@ -24,11 +25,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.shingles import mix, shingle_hashes
+from pitchlake.llm.shingles import mix, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 23
+RADIUS = 15
 BLOCKS = 8
 #: Items whose index is broadcast at once; a larger benchmark takes more passes.
 ITEMS_AT_ONCE = 4096
@@ -46,9 +47,14 @@ def fingerprints(votes: np.ndarray) -> np.ndarray:
 
 class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str]]):
+        #: Number of words -> hash of the words -> positions of the items that consist of them.
+        self.short: dict[int, dict[int, list[int]]] = {}
         made = [(i, shingle_hashes(text, SHINGLE_WORDS)) for i, text in items]
         self.items = [(i, *np.unique(s, return_counts=True)) for i, s in made if len(s)]
         sets = [s for _, s in made if len(s)]
+        for at, (_, text) in enumerate((i, text) for (i, text), (_, s) in zip(items, made, strict=True) if len(s)):
+            if (words := len(word_hashes(text))) < SHINGLE_WORDS:
+                self.short.setdefault(words, {}).setdefault(int(shingle_hashes(text, words)[0]), []).append(at)
         self.lengths = np.array([len(s) for s in sets], dtype=np.int64)
         self.prints = np.array([fingerprints(signs(s).sum(axis=0)[None])[0] for s in sets], dtype=np.uint8).reshape(-1, BLOCKS)
         pairs = [(h, n) for s, n in zip(sets, self.lengths, strict=True) for h in np.unique(s)]
@@ -93,7 +99,7 @@ class BenchmarkIndex:
             return {}
         at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
         hits = np.flatnonzero(self.shingles[at] == shingles)
-        best: dict[int, tuple[float, int, int]] = {}
+        best = self.short_items(text)
         if not len(hits):
             return best
         for size, starts in self.windows(hits, at[hits], len(shingles)):
@@ -109,6 +115,16 @@ class BenchmarkIndex:
                         best[i] = (similarity, w, size)
         return best
 
+    def short_items(self, text: str) -> dict[int, tuple[float, int, int]]:
+        found = {}
+        for words, items in self.short.items():
+            runs = shingle_hashes(text, words)
+            known = np.fromiter(items, dtype=np.uint64)
+            for at in np.flatnonzero(np.isin(runs, known)).tolist():
+                for i in items[int(runs[at])]:
+                    found.setdefault(i, (1.0, at, words - SHINGLE_WORDS + 1))
+        return found
+
     def similarity(self, window: np.ndarray, item: int) -> float:
         """Weighted Jaccard: shared shingles over all, each as often as it occurs."""
         _, shingles, counts = self.items[item]

@@ -11,7 +11,6 @@ text every prediction is ``und``. Texts are scored whole, in slices of bounded s
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,6 @@ BUCKETS = 1 << BUCKET_BITS
 ORDERS = (1, 2, 3)
 SLICE = 1 << 20
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def code_points(texts: list[str]) -> np.ndarray:
@@ -117,7 +115,7 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "t
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame({"lang_pred": UNKNOWN, "score": np.zeros(len(texts))})
-        known = [i for i, t in enumerate(texts) if langs and t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if langs and t and any(map(str.isalpha, t))]
         if known:
             # A zero character would end a text early.
             names, score = score_texts([texts.iloc[i].replace("\0", " ") for i in known], langs, shared.value)

@@ -1,7 +1,8 @@
 """Format-preserving pseudonyms for personal data.
 
-E-mail addresses, phone and card numbers, IPv4 addresses, dates and credentials are
-found by pattern and validated. A keyed Feistel network then permutes each value
+E-mail addresses, phone, card and bank account numbers (IBAN), IPv4 addresses, dates and
+credentials are found by pattern and validated. Numbers that only look alike, such as years
+in a row, decimals and version numbers, stay. A keyed Feistel network then permutes each value
 among all values of its own format: a card number keeps its length and a right check
 digit, a date stays a real date in the same notation, a letter stays a letter. Under
 one key equal values always get equal pseudonyms, in every document, so records stay
@@ -33,6 +34,7 @@ VALUES = re.compile(
     (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
   | (?P<credential>(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![0-9A-Za-z])
       | (?<![A-Za-z0-9])(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?"?[^\s"]{8,}"?)
+  | (?P<iban>(?<![A-Za-z0-9])[A-Z]{2}\d\d(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))
   | (?P<number>(?<!\d)[+(]?\d(?=[\d\x20()./-]{6}))
     """,
     re.VERBOSE | re.ASCII,
@@ -41,7 +43,7 @@ VALUES = re.compile(
 USUAL = [
     (kind, re.compile(pattern, re.ASCII))
     for kind, pattern in (
-        ("ip", r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"),
+        ("ip", r"(?<![\w.])(?<!ersion )(?<!elease )(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)"),
         ("date", r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\d|[./-]\d)"),
         ("ssn", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"),
         ("card", r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d|-\d)"),
@@ -57,7 +59,7 @@ NUMBERS = USUAL + [
         ("phone", r"(?<!\w)\+\d{1,4}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ ./-]?\d(?<!\d{6} \d)){4,13}(?!\d|[.-]\d)"),
         *(("card", rf"(?<![\d-])\d{{4,}}(?:[ -]\d{{4,}}){{{n}}}(?!\d|-\d)") for n in (3, 2, 1)),
         ("card", r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!\d|-\d)"),
-        ("phone", r"(?<!\w)\+?(?:\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d|[.-]\d)"),
+        ("phone", r"(?<!\w)(?:\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d|[.-]\d)"),
     )
 ]
 #: A country code, also where no separator follows it.
@@ -95,6 +97,11 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def iban_check(country: str, account: str) -> str:
+    """The two check digits of an IBAN."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in f'{account}{country}00')) % 97:02}"
+
+
 class Pseudonyms:
     def __init__(self, key: bytes):
         self.permute = Permutation(key)
@@ -116,7 +123,8 @@ class Pseudonyms:
 
     def card(self, value: str) -> str | None:
         digits = re.sub(r"\D", "", value)
-        if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
+        # Payment cards begin with 2 to 6.
+        if not 13 <= len(digits) <= 19 or digits[0] not in "23456" or luhn_digit(digits[:-1]) != digits[-1]:
             return None
         body = self.characters(digits[:-1], "card")
         new = iter(body + luhn_digit(body))
@@ -154,6 +162,14 @@ class Pseudonyms:
         head = re.match(r"AKIA|\w+\s?[=:]\s?", value).group()
         return head + self.characters(value[len(head) :], "credential")
 
+    def iban(self, value: str) -> str | None:
+        plain = value.replace(" ", "")
+        if not 15 <= len(plain) <= 34 or iban_check(plain[:2], plain[4:]) != plain[2:4]:
+            return None
+        account = self.characters(plain[4:], "iban")
+        new = iter(plain[:2] + iban_check(plain[:2], account) + account)
+        return "".join(c if c == " " else next(new) for c in value)
+
     def ssn(self, value: str) -> str:
         return self.characters(value, "ssn")
 
@@ -181,6 +197,14 @@ class Pseudonyms:
                 return match.end(), new
         return None
 
+    def account(self, value: str, start: int) -> tuple[int, str] | None:
+        """End and pseudonym of the IBAN that begins here; words in capitals may follow it."""
+        while value:
+            if (new := self.replace_value("iban", value)) is not None:
+                return start + len(value), new
+            value = value.rpartition(" ")[0]
+        return None
+
     def replace(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and how many values it held."""
         out, found, done, at = [], 0, 0, 0
@@ -188,10 +212,13 @@ class Pseudonyms:
             start, kind = match.start(), match.lastgroup
             if kind == "number":
                 value = self.number(text, start)
+            elif kind == "iban":
+                value = self.account(match.group(), start)
             else:
                 value = match.end(), self.replace_value(kind, match.group())
             if value is None:
-                at = start + 1
+                # What has the form of an account number is replaced whole or not at all.
+                at = match.end() if kind == "iban" else start + 1
                 continue
             out += text[done:start], value[1]
             found += 1

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.shingles import mix, shingle_hashes, word_hashes
+from pitchlake.llm.tables import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -167,5 +168,6 @@ def find_leaks(
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold no benchmark item, in their own columns. Rows that share a key with a
     leaking one go too; rows without a key are kept, as a leak can't be traced to them."""
-    leaking = find_leaks(docs, benchmark, key, text).select(F.col("doc_id").alias(key)).distinct()
+    # Stored, its size is known, and texts are not shuffled for a few keys.
+    leaking = stored(find_leaks(docs, benchmark, key, text).select(F.col("doc_id").alias(key)).distinct(), "leaking")
     return docs.join(leaking, key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -18,8 +18,10 @@ segments, and one-deletion neighbourhoods go to small sets, whose few segments a
 Sets that agree in a segment form candidate clusters, found from one edge for each
 set and segment, never from all pairs. Inside a cluster, prefix filtering and exact
 intersection sizes find the links; sets that are already connected are not compared
-again. Equal sets are collapsed first. A cluster beyond ``SHINGLES_AT_ONCE`` is cut
-into blocks and each two blocks are compared in a task of their own.
+again. Equal sets are collapsed first. Passages that many texts share can tie unrelated
+texts into a large cluster, so one beyond ``SHINGLES_AT_ONCE`` is first parted by its rare
+shingles: similar sets agree in one of the rarest of each. What is still larger is cut into
+blocks and each two blocks are compared in a task of their own.
 
 A NULL text, and one without words, has an empty set and is linked with nothing.
 Fewer words than a shingle count as one shingle. Keys must be integers; rows without
@@ -150,6 +152,32 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def rare_candidates(members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Edges (``a``, ``b``) that connect all similar members of a cluster, but few others.
+
+    Order a cluster's shingles by how many members have them. If two sets are similar, too few
+    shingles are left outside the rarest ``n + 1 - n * percent / 100`` of each for these to be
+    disjoint. Shingles of a single member connect nothing, but take up these places first."""
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            made = [np.unique(shingle_hashes(t, words)).view(np.int64) for t in batch["text"]]
+            repeated = batch[["component", "doc", "n"]].loc[batch.index.repeat([len(m) for m in made])]
+            yield repeated.assign(shingle=np.concatenate(made))
+
+    all_of = members.select("component", "doc", "n", "text").mapInPandas(shingles, "component long, doc long, n long, shingle long")
+    all_of = stored(all_of, "shingles")
+    often = all_of.groupBy("component", "shingle").agg(F.count("*").alias("members")).where("members > 1")
+    own = Window.partitionBy("doc")
+    places = F.col("n") + 1 - F.ceil(F.col("n") * percent / 100) - (F.col("n") - F.count("*").over(own))
+    shared = all_of.join(often, ["component", "shingle"]).select(
+        "component", "shingle", "doc", places.alias("places"), F.row_number().over(own.orderBy("members", "shingle")).alias("place")
+    )
+    alike = Window.partitionBy("component", "shingle").orderBy("doc")
+    edges = shared.where("place <= places").select(F.col("doc").alias("a"), F.first("doc").over(alike).alias("b"))
+    return edges.where("a > b").distinct()
+
+
 def similarity_classes(
     docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -189,9 +217,19 @@ def similarity_classes(
 
     members = clusters.union(clusters.select("component", "component").distinct())
     members = members.join(copies, members["node"] == copies["a"], "left_anti").join(sets, members["node"] == sets["doc"])
-    sizes = members.groupBy("component").agg(F.sum("n").alias("shingles"), F.count("*").alias("sets")).where("sets > 1")
-    blocks = F.ceil(F.col("shingles") / SHINGLES_AT_ONCE).cast("int")
-    members = stored(members.join(sizes, "component").select("doc", "component", blocks.alias("blocks")), "members")
+
+    def in_blocks(members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("component").agg(F.sum("n").alias("shingles"), F.count("*").alias("sets")).where("sets > 1")
+        blocks = F.ceil(F.col("shingles") / SHINGLES_AT_ONCE).cast("int")
+        return stored(members.join(sizes, "component").select("doc", "n", "component", blocks.alias("blocks")), "members")
+
+    members = in_blocks(members.select("doc", "n", "component"))
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        parts = components(rare_candidates(rows.join(large, "doc"), words, percent))
+        parts = parts.union(parts.select("component", "component").distinct()).toDF("doc", "component")
+        members = members.where("blocks = 1").union(in_blocks(large.select("doc", "n").join(parts, "doc")))
+    members = members.drop("n")
     own, other = F.pmod(F.xxhash64("doc"), "blocks").cast("int"), F.col("other")
     compared = rows.join(members, "doc").withColumn("own", own)
     compared = compared.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

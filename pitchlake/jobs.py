@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake import schemas
 from pitchlake.operators import approx, careers, cleaning, gold, privacy, quality, reports, runlog, silver
 from pitchlake.session import fresh_store_root
 from pitchlake.sources import deliveries
@@ -142,6 +143,12 @@ def _standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.standings(_sides(spark, tables_dir))
 
 
+def title_race_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every club's place and distance to the leader after every round of each season file."""
+    matches = _matches(spark, tables_dir)
+    return reports.title_race(silver.match_sides(matches, carry=(), keep=("_source_file",)))
+
+
 def top_scorers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten all-time top scorers with name tie-breaks."""
     return reports.top_scorers(scorer_ranking_job(spark, tables_dir))
@@ -469,6 +476,18 @@ def gold_incremental_refresh_job(spark: SparkSession, tables_dir: str) -> DataFr
     return incremental_standings(spark, store, bronze, season_files_table(spark, tables_dir), log)
 
 
+def expire_table_versions_job(spark: SparkSession, tables_dir: str, keep: int = 2) -> DataFrame:
+    """Refreshes stored Bronze month by month, removing old versions; what the remaining ones hold."""
+    from pitchlake.plans.monthly import refresh_by_month, version_summary
+    from pitchlake.sources.versions import VersionedTable
+
+    store, _ = _store(spark, "monthly")
+    table = VersionedTable(spark, store.path("bronze", "matches"), schemas.BRONZE, "season")
+    table.replace(_bronze(spark, tables_dir))
+    refresh_by_month(table, season_files_table(spark, tables_dir), keep)
+    return version_summary(table)
+
+
 # Ratings and prediction -----------------------------------------------------
 
 

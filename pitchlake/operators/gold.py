@@ -34,7 +34,7 @@ def table_aggregates() -> list:
     ]
 
 
-def rank_table(totals: DataFrame, partition: str = "season") -> DataFrame:
+def rank_table(totals: DataFrame, partition: str | list[str] = "season") -> DataFrame:
     """Dense rank within each season by points, wins, goal difference and goals
     for, all descending with NULLs last; full ties share a rank without gaps."""
     order = Window.partitionBy(partition).orderBy(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.scoring import points_pct
 from pitchlake.functions.text import non_blank
-from pitchlake.operators.gold import table_aggregates
+from pitchlake.operators.gold import rank_table, table_aggregates
 
 
 def top_scorers(ranking: DataFrame, n: int = 10) -> DataFrame:
@@ -214,3 +214,24 @@ def stadium_usage(matches: DataFrame) -> DataFrame:
             F.max("match_date").alias("last_date"),
         )
     )
+
+
+def title_race(sides: DataFrame) -> DataFrame:
+    """Every club's place, points and distance to the leader after every round of every season file.
+
+    ``sides`` keeps ``_source_file``. A club appears from its first match on, also in rounds in
+    which it does not play. Rounds count by number, so a postponed match counts in its own round."""
+    race = ["season", "_source_file"]
+    sums = ["points", "games", "wins", "goals_for", "goals_against"]
+    played = sides.groupBy(*race, "round", "club").agg(*table_aggregates()).select(*race, "round", "club", *sums)
+    # A row without games for each later round of the file; NULL goals leave the totals as they are.
+    rounds = played.groupBy(*race).agg(F.collect_set("round").alias("rounds"))
+    clubs = played.groupBy(*race, "club").agg(F.min("round").alias("first")).join(rounds, race)
+    idle = clubs.select(*race, F.explode(F.filter("rounds", lambda r: r >= F.col("first"))).alias("round"), "club")
+    idle = idle.withColumns({name: F.lit(None if name.startswith("goals") else 0).cast("bigint") for name in sums})
+    so_far = Window.partitionBy(*race, "club").orderBy("round").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = played.unionByName(idle).groupBy(*race, "round", "club").agg(*[F.sum(name).alias(name) for name in sums])
+    totals = totals.select(*race, "round", "club", *[F.sum(name).over(so_far).alias(name) for name in sums])
+    table = rank_table(totals.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against")), [*race, "round"])
+    behind = F.max("points").over(Window.partitionBy(*race, "round")) - F.col("points")
+    return table.select(*race, "round", "club", "rank", "points", "games", "goal_diff", behind.alias("points_behind"))

@@ -196,14 +196,15 @@ def dim_player(goals: DataFrame, cards: DataFrame) -> DataFrame:
     return pairs.select("player", "club", player_key(F.col("player"), F.col("club")).alias("player_id"))
 
 
-def match_sides(matches: DataFrame, carry=("coach", "formation")) -> DataFrame:
+def match_sides(matches: DataFrame, carry=("coach", "formation"), keep=()) -> DataFrame:
     """Two rows per fact_match row, one per side, with goals, points and result flags.
 
     This is the shared base of the league table, the home/away record, the
     coach record and the formation record. ``carry`` names the per-side
     attributes to keep (``coach``, ``formation``); leaving out what a report
     does not need keeps those columns out of the scan, since a generator's
-    struct fields are not pruned by the optimizer.
+    struct fields are not pruned by the optimizer. ``keep`` names columns of the
+    match to keep on both sides.
     """
     def side(label: str) -> F.Column:
         home = label == HOME
@@ -218,7 +219,7 @@ def match_sides(matches: DataFrame, carry=("coach", "formation")) -> DataFrame:
         return F.struct(*fields)
 
     # The match date rides along when the input has it (a fact_match table does).
-    dated = ["match_date"] if "match_date" in matches.columns else []
+    dated = [*(["match_date"] if "match_date" in matches.columns else []), *keep]
     s = matches.select("match_id", "season", "round", *dated, F.inline(F.array(side(HOME), side(AWAY))))
     gf, ga = F.col("goals_for"), F.col("goals_against")
     return s.select(

@@ -4,7 +4,8 @@ Layer tables live under one data root as ``<root>/<layer>/<table>``. Parquet is
 default format. Replacing a Parquet table writes a new version folder beside the
 older ones, and readers take the newest version whose write has finished. A failed
 write therefore leaves the last good table in place, and a plan may read a table that
-it replaces. Older versions stay until the owner of the store removes them. With
+it replaces. Older versions stay until the owner of the store removes them, or until
+:class:`pitchlake.sources.versions.VersionedTable` does for those it wrote. With
 ``fmt="delta"``, where Delta Lake is installed, its own log does the same.
 
 A partitioned table can also have some partitions replaced. The new version then holds only
@@ -17,6 +18,7 @@ import json
 import os
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,17 +98,27 @@ def current_version(spark: SparkSession, path: str) -> str:
     A table without versions is read from ``path`` itself. If no version was ever
     completed, the returned folder does not exist, as for a table never written.
     """
+    versions = version_folders(spark, path)
+    return next(complete_versions(spark, versions), os.path.join(path, "version=none") if versions else path)
+
+
+def version_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of all versions, newest first, whether their write has finished or not."""
     Path, fs = _file_system(spark, path)
     found = fs.globStatus(Path(path, "version=*")) or []
-    versions = sorted((status.getPath().toString() for status in found), reverse=True)
-    complete = (v for v in versions if fs.exists(Path(v, DONE)))
-    return next(complete, os.path.join(path, "version=none") if versions else path)
+    return sorted((status.getPath().toString() for status in found), reverse=True)
 
 
-def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
-    """The current version's partitions (``column=value``) and their folders, relative to the table."""
-    version = current_version(spark, path)
-    Path, fs = _file_system(spark, path)
+def complete_versions(spark: SparkSession, versions: list[str]) -> Iterator[str]:
+    for version in versions:
+        Path, fs = _file_system(spark, version)
+        if fs.exists(Path(version, DONE)):
+            yield version
+
+
+def partition_folders(spark: SparkSession, version: str) -> dict[str, str]:
+    """A version's partitions (``column=value``) and their folders, relative to the table."""
+    Path, fs = _file_system(spark, version)
     listed = Path(version, PARTS)
     if fs.exists(listed):
         stream = fs.open(listed)
@@ -132,14 +144,18 @@ def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema
     """The current rows of the table at ``path``. A table that has had partitions replaced needs its ``schema``."""
     if fmt != "parquet":
         return spark.read.format(fmt).load(path)
+    return read_version(spark, path, current_version(spark, path), schema)
+
+
+def read_version(spark: SparkSession, path: str, version: str, schema: StructType | None = None) -> DataFrame:
+    """The rows that the Parquet table at ``path`` had in the version whose folder is ``version``."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    version = current_version(spark, path)
     Path, fs = _file_system(spark, path)
     if not fs.exists(Path(version, PARTS)):
         return reader.parquet(version)
     if schema is None:
         raise ValueError(f"the table at {path} is made of partitions of several versions: pass its schema")
-    folders = partition_folders(spark, path).values()
+    folders = partition_folders(spark, version).values()
     if not folders:
         return spark.createDataFrame([], schema)
     # One scan over all folders; below the table's own folder their names also hold the version.
@@ -148,8 +164,9 @@ def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, schema
 
 def replace_table(
     df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None, **options
-) -> None:
+) -> str:
     """Replace the rows and schema of the table at ``path``; until the write has finished, readers see the old ones.
+    Returns the folder written to.
 
     Rows of a partitioned table are gathered by partition first, so the number of files follows
     the size of the partitions; adaptive execution splits the large ones."""
@@ -160,22 +177,24 @@ def replace_table(
         writer = writer.partitionBy(*partition_by)
     if fmt != "parquet":
         writer.mode("overwrite").option("overwriteSchema", "replaceWhere" not in options).save(path)
-        return
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(os.path.join(path, _new_version()))
+        return path
+    version = os.path.join(path, _new_version())
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version)
+    return version
 
 
-def replace_partitions(df: DataFrame, path: str, column: str, values: list, fmt: str = DEFAULT_FORMAT) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str, values: list, fmt: str = DEFAULT_FORMAT) -> str:
     """Replace the rows whose ``column``, which the table is partitioned by, is one of ``values`` by ``df``.
 
     ``df`` must hold no other values. Values that it lacks vanish. Files of other partitions are
-    neither read nor written; until the write has finished, readers see the old rows."""
+    neither read nor written; until the write has finished, readers see the old rows.
+    Returns the folder written to."""
     if fmt != "parquet":
         listed = ", ".join(str(int(v)) for v in values)
-        replace_table(df, path, fmt, replaceWhere=f"{column} IN ({listed})" if values else "false")
-        return
+        return replace_table(df, path, fmt, replaceWhere=f"{column} IN ({listed})" if values else "false")
     spark = df.sparkSession
     replaced = {f"{column}={value}" for value in values}
-    kept = {name: folder for name, folder in partition_folders(spark, path).items() if name not in replaced}
+    kept = {name: folder for name, folder in partition_folders(spark, current_version(spark, path)).items() if name not in replaced}
     version = os.path.join(path, _new_version())
     writer = df.hint("rebalance", column).write.partitionBy(column)
     # The version counts as complete once its list of partitions is written too.
@@ -185,6 +204,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list, fmt:
         stream = fs.create(Path(version, name))
         stream.write(bytearray(text.encode()))
         stream.close()
+    return version
 
 
 def scan_layer_table(spark: SparkSession, root: str, layer: str, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:

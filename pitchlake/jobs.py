@@ -385,6 +385,16 @@ def coach_playing_style_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return careers.coach_playing_style(_bronze(spark, tables_dir))
 
 
+def stage_incidents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the run log, writes an alert for each incident that opens or closes, and lists all incidents."""
+    from pitchlake.streaming.incidents import logged_so_far, stage_incidents, start_incident_stream
+
+    root = fresh_store_root(spark, "incidents")
+    query = start_incident_stream(spark, tables_dir, root, os.path.join(root, "checkpoint"), files="audit_records.parquet")
+    query.awaitTermination()
+    return stage_incidents(logged_so_far(spark, root))
+
+
 # Refresh, health, publishing ------------------------------------------------
 
 

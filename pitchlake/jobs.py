@@ -560,10 +560,10 @@ def layer_table_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def surrogate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Match id and the club and stadium ids of every stored match."""
+    """Match id and the club, stadium and player ids of every stored match."""
     from pitchlake.functions.keys import name_key
 
-    m = _matches(spark, tables_dir)
+    m = silver.keyed_matches(_bronze(spark, tables_dir), "stadium", silver.match_players().alias("players"))
     return m.select(
         "match_id",
         "home",
@@ -572,6 +572,7 @@ def surrogate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         name_key(F.col("away")).alias("away_id"),
         "stadium",
         name_key(F.col("stadium")).alias("stadium_id"),
+        "players",
     )
 
 

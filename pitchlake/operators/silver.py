@@ -196,6 +196,18 @@ def dim_player(goals: DataFrame, cards: DataFrame) -> DataFrame:
     return pairs.select("player", "club", player_key(F.col("player"), F.col("club")).alias("player_id"))
 
 
+def match_players() -> F.Column:
+    """The players of a Bronze match who scored or were carded, once each: player, club and player id."""
+    def of(side: str) -> F.Column:
+        scorers = F.filter(f"goalsPlayer.{side}", lambda s: F.size(s["gols"]) > 0)
+        lists = [scorers["player"], *[F.col(f"cards.{side}.{colour}.player") for colour in ("yellow", "red")]]
+        names = F.filter(F.flatten(F.filter(F.array(*lists), lambda names: names.isNotNull())), non_blank)
+        club = F.col(f"clubs.{side}")
+        return F.transform(names, lambda p: F.struct(p.alias("player"), club.alias("club"), player_key(p, club).alias("player_id")))
+
+    return F.array_distinct(F.concat(of("home"), of("away")))
+
+
 def match_sides(matches: DataFrame, carry=("coach", "formation"), keep=()) -> DataFrame:
     """Two rows per fact_match row, one per side, with goals, points and result flags.
 

@@ -62,3 +62,9 @@ def test_building_block_jobs(spark, mid_dir):
     assert keys.where(F.col("home").isNotNull() & F.col("home_id").isNull()).count() == 0
     masked = jobs.mask_name_columns_job(spark, mid_dir)
     assert masked.where(F.col("coach_masked") == F.col("coach")).count() == 0
+
+
+def test_player_keys_are_those_of_the_dimension(spark, odd_dir):
+    players = jobs.surrogate_keys_job(spark, odd_dir).selectExpr("inline(players)").distinct()
+    dimension = jobs.dim_player_job(spark, odd_dir).select(*players.columns)
+    assert players.count() == dimension.count() > 0 and players.exceptAll(dimension).isEmpty()

@@ -39,6 +39,12 @@ def test_incidents_of_the_whole_log(spark, request, which):
     assert _rows(jobs.stage_incidents_job(spark, tables_dir)) == _incidents(run_log_text_table(spark, tables_dir).collect())
 
 
+def test_a_log_of_several_files(spark, mid_dir, scratch):
+    log = run_log_text_table(spark, mid_dir)
+    log.repartition(3).write.parquet(os.path.join(scratch, "audit_records.parquet"))
+    assert _rows(jobs.stage_incidents_job(spark, scratch)) == _incidents(log.collect())
+
+
 def test_order_repeats_and_restarts_change_nothing(spark, scratch):
     draw = random.Random(3)
     # Made-up records of two stages over a few days, many at the same time.

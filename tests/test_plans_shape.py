@@ -34,3 +34,8 @@ def test_standings_reads_only_needed_columns(spark, small_dir):
     schema = plan[plan.index("ReadSchema: "):].split("\n")[0]
     for unused in ("coach", "formation", "cards", "stats", "goalsPlayer", "note", "date"):
         assert unused not in schema
+
+
+def test_a_merge_moves_no_stored_rows(spark, small_dir):
+    plan = _plan(jobs.bronze_merge_deliveries_job(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

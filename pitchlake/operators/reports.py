@@ -224,14 +224,15 @@ def title_race(sides: DataFrame) -> DataFrame:
     race = ["season", "_source_file"]
     sums = ["points", "games", "wins", "goals_for", "goals_against"]
     played = sides.groupBy(*race, "round", "club").agg(*table_aggregates()).select(*race, "round", "club", *sums)
-    # A row without games for each later round of the file; NULL goals leave the totals as they are.
+    # A row without games for each round of the file from the club's first on, which gets the totals
+    # up to that round. NULL goals leave these as they are.
     rounds = played.groupBy(*race).agg(F.collect_set("round").alias("rounds"))
     clubs = played.groupBy(*race, "club").agg(F.min("round").alias("first")).join(rounds, race)
     idle = clubs.select(*race, F.explode(F.filter("rounds", lambda r: r >= F.col("first"))).alias("round"), "club")
     idle = idle.withColumns({name: F.lit(None if name.startswith("goals") else 0).cast("bigint") for name in sums})
     so_far = Window.partitionBy(*race, "club").orderBy("round").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = played.unionByName(idle).groupBy(*race, "round", "club").agg(*[F.sum(name).alias(name) for name in sums])
-    totals = totals.select(*race, "round", "club", *[F.sum(name).over(so_far).alias(name) for name in sums])
+    rows = played.withColumn("idle", F.lit(False)).unionByName(idle.withColumn("idle", F.lit(True)))
+    totals = rows.select(*race, "round", "club", "idle", *[F.sum(name).over(so_far).alias(name) for name in sums]).where("idle").drop("idle")
     table = rank_table(totals.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against")), [*race, "round"])
     behind = F.max("points").over(Window.partitionBy(*race, "round")) - F.col("points")
     return table.select(*race, "round", "club", "rank", "points", "games", "goal_diff", behind.alias("points_behind"))

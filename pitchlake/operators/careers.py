@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlake.functions.keys import distinct_rows
 from pitchlake.functions.numbers import decimal_with_comma
 from pitchlake.functions.text import non_blank, normalize_name
 from pitchlake.operators.silver import fact_card, fact_goal
@@ -16,12 +17,12 @@ def player_club_history(bronze: DataFrame) -> DataFrame:
     Names are normalized. A spell ends when the player appears for another club before
     appearing for this one again. Repeated match rows count once. Appearances are first
     summed up for each player, club and day, so no player has more rows than days."""
-    matches = bronze.dropDuplicates()
+    matches = distinct_rows(bronze)
     goals = fact_goal(matches).select("match_id", "match_date", "player", "club", F.lit(1).alias("goals"), F.lit(0).alias("cards"))
     cards = fact_card(matches).select("match_id", "match_date", "player", "club", F.lit(0).alias("goals"), F.lit(1).alias("cards"))
     seen = goals.union(cards).where("match_date is not null").select(
-        "match_id", "match_date", normalize_name(F.col("player")).alias("player"), normalize_name(F.col("club")).alias("club"), "goals", "cards"
-    ).where("player <> '' and club <> ''")
+        F.unhex("match_id").alias("match_id"), "match_date", normalize_name(F.col("player")).alias("player"), normalize_name(F.col("club")).alias("club"), "goals", "cards"
+    ).where("player <> '' and club <> ''").repartition("player", "club")
     per_match = seen.groupBy("player", "club", "match_date", "match_id").agg(F.sum("goals").alias("goals"), F.sum("cards").alias("cards"))
     days = per_match.groupBy("player", "club", "match_date").agg(
         F.count("*").alias("matches"), F.sum("goals").alias("goals"), F.sum("cards").alias("cards")

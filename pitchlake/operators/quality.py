@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.keys import row_digest
 from pitchlake.functions.numbers import space_trimmed_int
 from pitchlake.functions.text import is_blank, non_blank, normalize_name
 from pitchlake.operators.silver import keyed_matches
@@ -98,10 +99,8 @@ def bronze_file_summary(bronze: DataFrame) -> DataFrame:
         F.min("_ingestion_date").alias("first_ingested"),
         F.max("_ingestion_date").alias("last_ingested"),
     )
-    # Maps can't be compared, but their sorted entries can.
-    maps = [f.name for f in bronze.schema.fields if f.dataType.typeName() == "map"]
-    comparable = bronze.select(*[F.array_sort(F.map_entries(c)).alias(c) if c in maps else F.col(c) for c in bronze.columns])
-    distinct_rows = comparable.distinct().groupBy("_source_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    digests = bronze.select("_source_file", row_digest(bronze).alias("digest")).distinct()
+    distinct_rows = digests.groupBy("_source_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
     per_time = bronze.groupBy("_source_file", "_ingestion_date").agg(F.count(F.lit(1)).alias("n"))
     late = (
         per_time.join(main.select("_source_file", "first_ingested"), "_source_file")

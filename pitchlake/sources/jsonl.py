@@ -11,12 +11,15 @@ DEFAULT_ROWS_PER_FILE = 500
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_jsonl_chunks(df: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
-    """Replace ``path`` with UTF-8 JSON Lines files of at most ``rows_per_file`` rows each."""
+def write_jsonl_chunks(df: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE, compression: str = "gzip") -> None:
+    """Replace ``path`` with UTF-8 JSON Lines files of at most ``rows_per_file`` rows each.
+
+    The text repeats every field name in every row, so the files are compressed unless ``compression`` is ``none``."""
     (
         df.write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
         .option("encoding", "UTF-8")
+        .option("compression", compression)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .json(path)
     )

@@ -39,6 +39,7 @@ def test_jsonl_round_trip_keeps_all_rows(spark, scratch, odd_dir):
     bronze = bronze_matches_table(spark, odd_dir)
     path = os.path.join(scratch, "jsonl")
     write_jsonl_chunks(bronze, path, rows_per_file=500)
+    assert {name.rsplit(".", 1)[1] for name in os.listdir(path) if name.startswith("part-")} == {"gz"}
     sizes = jsonl_file_sizes(spark, path)
     assert sizes.agg(F.max("rows")).first()[0] <= 500
     assert sizes.agg(F.sum("rows")).first()[0] == bronze.count()

@@ -27,6 +27,8 @@ LEVELS = 3
 PATH = "array<struct<before:string,after:string>>"
 #: Rows of a lookup table up to which it is broadcast.
 BROADCAST_ROWS = 1_000_000
+#: The same for parts with their upper paths, which take a few KB each.
+BROADCAST_PATHS = 30_000
 
 
 def record_digest(*fields: Column | str) -> Column:
@@ -140,12 +142,17 @@ def manifest(rows: DataFrame, tree: Column, key: Column, leaf: Column, keep: lis
     path's node in its run, each 64 characters long, without separators."""
     name = F.coalesce(F.concat(F.lit("="), tree.cast("string")), F.lit("-"))
     leaves = rows.select(name.alias("tree"), key.alias("key"), leaf.alias("leaf"), F.struct(*keep).alias("row"))
-    parts = stored(subtrees(in_order(leaves, "key", "leaf").drop("key")), "subtrees")
-    paths = butterfly(parts.drop("rows"))
+    # Stored leaf by leaf: readers take thousands of rows at a time, which must not be whole parts.
+    below = subtrees(in_order(leaves, "key", "leaf").drop("key"))
+    below = stored(below.select("tree", "part", "parts", "node", F.posexplode("rows").alias("place", "r")), "subtrees")
+    paths = butterfly(below.where("place = 0").select("tree", "part", "parts", "node"))
     subroots = paths.where("part = 0").select(F.lit("").alias("tree"), F.col("tree").alias("name"), "node")
     subroots = in_order(subroots, "name").withColumnsRenamed({"position": "part", "size": "parts"})
     tops = butterfly(subroots.drop("name")).select("part", F.col("node").alias("root"), F.col("path").alias("top"))
     tops = subroots.select("part", F.col("name").alias("tree")).join(tops, "part").drop("part")
-    whole = parts.select("tree", "part", "rows").join(paths.withColumnRenamed("node", "subroot"), ["tree", "part"]).join(tops, "tree")
-    proven = whole.select("subroot", "root", F.concat("path", "top").alias("upper"), F.explode("rows").alias("r"))
+    upper = paths.withColumnRenamed("node", "subroot").join(tops, "tree").select("tree", "part", "subroot", "root", F.concat("path", "top").alias("upper"))
+    upper = stored(upper, "upper")
+    if upper.count() <= BROADCAST_PATHS:
+        upper = F.broadcast(upper)
+    proven = below.select("tree", "part", "r").join(upper, ["tree", "part"])
     return proven.select("r.row.*", "r.leaf", "subroot", "root", F.concat("r.path", "upper").alias("proof"))

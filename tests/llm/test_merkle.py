@@ -60,3 +60,16 @@ def test_proofs_equal_those_of_whole_trees(spark, monkeypatch, levels):
 def test_an_empty_table_has_no_leaves(spark):
     table = spark.createDataFrame([], "id long, tree string, leaf string")
     assert merkle.manifest(table, F.col("tree"), F.col("id"), F.col("leaf"), [F.col("id")]).count() == 0
+
+
+def test_no_stored_row_holds_a_whole_part(spark, monkeypatch):
+    kept, store = {}, merkle.stored
+
+    def keep(df, purpose):
+        kept[purpose] = store(df, purpose)
+        return kept[purpose]
+
+    monkeypatch.setattr(merkle, "stored", keep)
+    table = spark.range(600)
+    merkle.manifest(table, F.lit("one"), F.col("id"), F.sha2(F.col("id").cast("string"), 256), [F.col("id")])
+    assert kept["subtrees"].count() == 600

@@ -144,7 +144,8 @@ def manifest(rows: DataFrame, tree: Column, key: Column, leaf: Column, keep: lis
     leaves = rows.select(name.alias("tree"), key.alias("key"), leaf.alias("leaf"), F.struct(*keep).alias("row"))
     # Stored leaf by leaf: readers take thousands of rows at a time, which must not be whole parts.
     below = subtrees(in_order(leaves, "key", "leaf").drop("key"))
-    below = stored(below.select("tree", "part", "parts", "node", F.posexplode("rows").alias("place", "r")), "subtrees")
+    # The inner explode would add a filter for empty parts, of which there are none, and hash whole parts again for each leaf.
+    below = stored(below.select("tree", "part", "parts", "node", F.posexplode_outer("rows").alias("place", "r")), "subtrees")
     paths = butterfly(below.where("place = 0").select("tree", "part", "parts", "node"))
     subroots = paths.where("part = 0").select(F.lit("").alias("tree"), F.col("tree").alias("name"), "node")
     subroots = in_order(subroots, "name").withColumnsRenamed({"position": "part", "size": "parts"})

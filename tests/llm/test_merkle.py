@@ -73,3 +73,15 @@ def test_no_stored_row_holds_a_whole_part(spark, monkeypatch):
     table = spark.range(600)
     merkle.manifest(table, F.lit("one"), F.col("id"), F.sha2(F.col("id").cast("string"), 256), [F.col("id")])
     assert kept["subtrees"].count() == 600
+
+
+def test_parts_are_not_hashed_again_by_a_filter(spark, monkeypatch):
+    plans, store = {}, merkle.stored
+
+    def keep(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().optimizedPlan().toString()
+        return store(df, purpose)
+
+    monkeypatch.setattr(merkle, "stored", keep)
+    merkle.manifest(spark.range(9), F.lit("one"), F.col("id"), F.sha2(F.col("id").cast("string"), 256), [F.col("id")])
+    assert "Generate" in plans["subtrees"] and "Filter (size(" not in plans["subtrees"]

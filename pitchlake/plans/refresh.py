@@ -68,10 +68,10 @@ class LayerStore:
     def exists(self, layer: str, table: str) -> bool:
         return table_exists(self.spark, self.path(layer, table))
 
-    def replace_partitions(self, df: DataFrame, layer: str, table: str, values: list) -> int:
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, values: list, gather: bool = True) -> int:
         """Replace the rows of some values of the partition column; returns the rows written."""
         [column] = PARTITIONS[layer, table]
-        return counted(df, lambda rows: replace_partitions(rows, self.path(layer, table), column, values, self.fmt))
+        return counted(df, lambda rows: replace_partitions(rows, self.path(layer, table), column, values, self.fmt, gather))
 
     def write_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, int]:
         """Write independent tables of one layer as concurrent Spark jobs.
@@ -86,7 +86,7 @@ class LayerStore:
 
 def build_bronze(store: LayerStore, bronze: DataFrame, season_files: DataFrame) -> dict[str, int]:
     merged = deliveries.merge_deliveries(bronze, season_files)
-    return {"matches": store.write(merged, "bronze", "matches")}
+    return {"matches": store.write(merged, "bronze", "matches", gather=False)}
 
 
 def build_silver(store: LayerStore) -> dict[str, int]:
@@ -230,9 +230,9 @@ def incremental_standings(
     with log.stage("gold", "incremental_standings", store.path("bronze", "matches"), store.path("gold", "standings"), note) as result:
         if store.exists("bronze", "matches"):
             merged = deliveries.merge_deliveries(bronze.where(F.col("season").isin(touched)), season_files)
-            result.add("matches", store.replace_partitions(merged, "bronze", "matches", touched))
+            result.add("matches", store.replace_partitions(merged, "bronze", "matches", touched, gather=False))
         else:
-            result.add("matches", store.write(deliveries.merge_deliveries(bronze, season_files), "bronze", "matches"))
+            result.add("matches", store.write(deliveries.merge_deliveries(bronze, season_files), "bronze", "matches", gather=False))
         changed = store.read("bronze", "matches").where(F.col("season").isin(touched))
         rebuilt = gold.standings(silver.match_sides(silver.fact_match(changed, stamp=False), carry=()))
         rebuilt = silver.stamp_lineage(rebuilt, "gold_standings")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import table_jobs
 from pitchlake.operators import gold, silver
-from pitchlake.plans.refresh import LayerStore
+from pitchlake.plans.refresh import LayerStore, build_bronze
 from pitchlake.sources.tables import (
     bronze_matches_table,
     overwrite_layer_table,
@@ -56,6 +56,17 @@ def test_files_follow_seasons_not_tasks(spark, scratch, small_dir):
     assert len(stored.inputFiles()) <= 2 * bronze.select("season").distinct().count()
 
 
+def test_a_merge_writes_stored_rows_where_they_are_read(spark, scratch, small_dir):
+    store = LayerStore(spark, scratch)
+    bronze = bronze_matches_table(spark, small_dir)
+    season = bronze.groupBy("season").count().orderBy(F.desc("count")).first().season
+    no_files = spark.createDataFrame([], "file_path string, landed_at timestamp, body string")
+    assert build_bronze(store, bronze.repartition(4), no_files) == {"matches": bronze.count()}
+    stored = store.read("bronze", "matches")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, bronze.select(*stored.columns).collect()))
+    assert len([f for f in stored.inputFiles() if f"season={season}/" in f]) == 4
+
+
 def _files(df, *values):
     return {f for f in df.inputFiles() if any(f"/p={v}/" in f for v in values)}
 

@@ -13,7 +13,8 @@ input, may overlap, and never cross documents.
    anchor (``suffix_groups``). Strings that are equal become neighbours, and all but the
    earliest are removed.
 4. Anchors with more than ``ANCHOR_BYTES`` of fragments would make one large text. Their
-   strings are compared by 128-bit hashes instead, grouped with partial aggregation.
+   strings are compared by 128-bit hashes instead, first within a batch and then, in one
+   shuffle, with all others.
 
 A NULL text counts as empty. Texts below ``LENGTH`` bytes are kept whole. Rows that
 share a key count as one document; rows without a key are left out.
@@ -130,14 +131,30 @@ def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The strings of all fragments by their hashes. Those that repeat one of the same batch are settled
+    here and travel as runs, so that a frequent string costs one row a batch where it is compared."""
     for batch in batches:
         found = []
-        for doc, start, piece in zip(batch["doc"], batch["start"], batch["piece"], strict=True):
+        batch = batch.sort_values(["doc", "start"])
+        for i, (doc, start, piece) in enumerate(zip(batch["doc"], batch["start"], batch["piece"], strict=True)):
             letters = np.frombuffer(piece, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
             one, two = run_hashes(letters, LENGTH), run_hashes(letters * letters, LENGTH, BASE ^ 0x5A5A5A5A00)
-            found.append((one.view(np.int64), two.view(np.int64), np.full(len(one), doc), start + np.arange(len(one))))
-        if found:
-            yield pd.DataFrame(dict(zip(("h1", "h2", "doc", "start"), map(np.concatenate, zip(*found)), strict=True)))
+            found.append((one, two, np.full(len(one), doc), start + np.arange(len(one)), np.full(len(one), i)))
+        if not found:
+            continue
+        one, two, doc, start, piece = map(np.concatenate, zip(*found))
+        order = np.argsort(one, kind="stable")
+        new = np.append(True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0))
+        first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+        known = np.empty(len(order), dtype=bool)
+        # Rows that share a key and a start are one string.
+        known[order] = (doc[order] != doc[first]) | (start[order] != start[first])
+        at = np.flatnonzero(np.append(True, ~(known[1:] & known[:-1]) | (np.diff(piece) != 0)))
+        own = mix(doc[at].astype(np.uint64) * np.uint64(BASE) + start[at].astype(np.uint64))
+        yield pd.DataFrame({
+            "h1": np.where(known[at], own, one[at]).view(np.int64), "h2": two[at].view(np.int64),
+            "doc": doc[at], "start": start[at], "n": np.diff(np.append(at, len(order))), "known": known[at],
+        })
 
 
 def equal_strings(data: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -260,10 +277,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Sorting takes long for its few bytes, so its tasks are not merged by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_out = pieces(False).repartition(tasks, "anchor").sortWithinPartitions("anchor").mapInPandas(sort_fragments, strings)
-    hashed = stored(pieces(True).mapInPandas(hash_strings, "h1 long, h2 long, doc long, start long"), "strings")
-    first = hashed.groupBy("h1", "h2").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("c")).where("c > 1")
-    later = hashed.join(first, ["h1", "h2"]).where(F.struct("doc", "start") > F.col("first"))
-    gone = judged.where("known").select("doc", "start", "n").union(sorted_out).union(later.select("doc", "start", F.lit(1).cast("long")))
+    hashed = pieces(True).mapInPandas(hash_strings, "h1 long, h2 long, doc long, start long, n long, known boolean")
+    place = F.rank().over(Window.partitionBy("h1", "h2").orderBy("doc", "start"))
+    later = hashed.withColumn("place", place).where("known or place > 1").select("doc", "start", "n")
+    gone = judged.where("known").select("doc", "start", "n").union(sorted_out).union(later)
     spans = gone.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("strings"))
     return rows.join(spans, "doc", "left").mapInPandas(
         cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"

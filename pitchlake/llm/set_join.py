@@ -166,11 +166,11 @@ def rare_candidates(members: DataFrame, words: int, percent: int) -> DataFrame:
             yield repeated.assign(shingle=np.concatenate(made))
 
     all_of = members.select("component", "doc", "n", "text").mapInPandas(shingles, "component long, doc long, n long, shingle long")
-    all_of = stored(all_of, "shingles")
-    often = all_of.groupBy("component", "shingle").agg(F.count("*").alias("members")).where("members > 1")
+    # All shingles are moved once, to be counted; only those of several members are moved again.
+    often = all_of.withColumn("members", F.count("*").over(Window.partitionBy("component", "shingle"))).where("members > 1")
     own = Window.partitionBy("doc")
     places = F.col("n") + 1 - F.ceil(F.col("n") * percent / 100) - (F.col("n") - F.count("*").over(own))
-    shared = all_of.join(often, ["component", "shingle"]).select(
+    shared = often.select(
         "component", "shingle", "doc", places.alias("places"), F.row_number().over(own.orderBy("members", "shingle")).alias("place")
     )
     alike = Window.partitionBy("component", "shingle").orderBy("doc")
